@@ -65,7 +65,10 @@ def add_time_parts(df: DataFrame, column: str, prefix: str) -> DataFrame:
         .withColumn(f"{prefix}_nums", nums)
 
 
-def _case(fmt: Column, values: dict) -> Column:
+def _case(fmt: Column | int, values: dict) -> Column:
+    if isinstance(fmt, int):
+        v = values[fmt]
+        return v if isinstance(v, Column) else F.lit(v)
     expr = None
     for k, v in values.items():
         v = v if isinstance(v, Column) else F.lit(v)
@@ -73,8 +76,13 @@ def _case(fmt: Column, values: dict) -> Column:
     return expr
 
 
-def parse_parts(t: Column, shape: Column, nums: Column, fmt: Column) -> Column:
-    """Parse with format number ``fmt`` (a column, or a literal for one format).
+def _flag(fmt: Column | int, members: set[int]) -> Column | bool:
+    return fmt in members if isinstance(fmt, int) else fmt.isin(sorted(members))
+
+
+def parse_parts(t: Column, shape: Column, nums: Column, fmt: Column | int) -> Column:
+    """Parse with format number ``fmt`` (a column of format numbers, or one
+    format number, which gives a smaller expression).
 
     Null unless the whole trimmed text has the format's shape and forms a real
     calendar time.
@@ -85,22 +93,34 @@ def parse_parts(t: Column, shape: Column, nums: Column, fmt: Column) -> Column:
     day = F.try_element_at(nums, _case(fmt, {k: v[2] + 1 for k, v in _YMD.items()}))
     hour = F.try_element_at(nums, F.lit(4))
     minute = F.try_element_at(nums, F.lit(5))
-    has_seconds = fmt.isin(list(_WITH_SECONDS))
-    second = F.when(has_seconds, F.try_element_at(nums, F.lit(6))).otherwise(F.lit(0))
-    twelve = fmt.isin(list(_TWELVE_HOUR))
-    pm = F.upper(F.substring(t, -2, 2)) == "PM"
-    hour24 = F.when(twelve & pm, hour % 12 + 12).when(twelve, hour % 12).otherwise(hour)
-    valid = shape_ok & (minute < 60) & (second < 60) & (~twelve | hour.between(1, 12))
+    has_seconds = _flag(fmt, _WITH_SECONDS)
+    twelve = _flag(fmt, _TWELVE_HOUR)
+    is_iso = _flag(fmt, {2})
+    if isinstance(fmt, int):
+        second = F.try_element_at(nums, F.lit(6)) if has_seconds else F.lit(0)
+        pm = F.upper(F.substring(t, -2, 2)) == "PM"
+        hour24 = F.when(pm, hour % 12 + 12).otherwise(hour % 12) if twelve else hour
+        valid = shape_ok & (minute < 60) & (second < 60)
+        if twelve:
+            valid = valid & hour.between(1, 12)
+    else:
+        second = F.when(has_seconds, F.try_element_at(nums, F.lit(6))).otherwise(F.lit(0))
+        pm = F.upper(F.substring(t, -2, 2)) == "PM"
+        hour24 = F.when(twelve & pm, hour % 12 + 12).when(twelve, hour % 12).otherwise(hour)
+        valid = shape_ok & (minute < 60) & (second < 60) & (~twelve | hour.between(1, 12))
 
     # Format 2 only: optional fraction of a second and optional zone offset.
-    is_iso = fmt == 2
+    if is_iso is False:
+        sec = second.cast("decimal(16,6)")
+        return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour24, minute, sec))
+    iso = F.lit(True) if is_iso is True else is_iso
     frac = F.regexp_extract(t, "T[0-9:]+[.]([0-9]+)", 1)
-    micros = F.when(is_iso & (frac != ""), F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int")).otherwise(F.lit(0))
+    micros = F.when(iso & (frac != ""), F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int")).otherwise(F.lit(0))
     sec = ((second.cast("long") * 1000000 + micros) / F.lit(1000000)).cast("decimal(16,6)")
     ts = F.try_make_timestamp_ntz(year, month, day, hour24, minute, sec)
     zone = F.regexp_replace(F.regexp_extract(t, "[+-][0-9]{2}:?[0-9]{2}$", 0), ":", "")
     offset_min = F.when(
-        is_iso & (zone != ""),
+        iso & (zone != ""),
         F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
         * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 4, 2).try_cast("int")),
     ).otherwise(F.lit(0))
@@ -112,7 +132,7 @@ def format_match_counts(prefix: str) -> list[Column]:
     """Aggregates counting, per candidate format, the values it parses; reads
     the columns of ``add_time_parts``."""
     t, shape, nums = F.col(f"{prefix}_t"), F.col(f"{prefix}_shape"), F.col(f"{prefix}_nums")
-    return [F.count(parse_parts(t, shape, nums, F.lit(k))).alias(f"{prefix}_{k}") for k in FORMAT_NUMBERS]
+    return [F.count(parse_parts(t, shape, nums, k)).alias(f"{prefix}_{k}") for k in FORMAT_NUMBERS]
 
 
 def best_format(prefix: str) -> Column:
@@ -133,4 +153,4 @@ def parse_chosen(prefix: str, fmt_number: Column) -> Column:
 def parse_timestamp(c: Column, fmt_number: int) -> Column:
     """Parse a raw cell with one given format number."""
     t, shape, nums = time_parts(c)
-    return parse_parts(t, shape, nums, F.lit(fmt_number))
+    return parse_parts(t, shape, nums, fmt_number)

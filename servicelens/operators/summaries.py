@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions.numbers import pct, round_half_even
 from servicelens.functions.vocab import CLOSED_STATUSES, STATUS_FLOW
+from servicelens.operators.ranking import global_position
 from servicelens.operators.themes import OTHER_THEME
 
 BY_EXPORT = ["export_id"]
@@ -281,3 +282,8 @@ def observed_values(tickets: DataFrame, by: list[str] | None = None) -> DataFram
                               .alias("_pos", "value"))
     statuses = statuses.select(*keys, F.lit("status").alias("kind"), (F.col("_pos") + 1).alias("position"), "value")
     return tops.unionByName(statuses)
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number rows 1..n in a total order, distributed (see ``global_position``)."""
+    return global_position(df, order, name)

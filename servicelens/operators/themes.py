@@ -12,12 +12,13 @@ classification text already has single spaces, so terms are normalized the
 same way. A keyword counts once however often it occurs, and overlapping
 keywords each count.
 
-Two expression shapes keep this fast:
+The line's tokens (maximal runs of word characters) are intersected once with
+every word the pack's terms contain. Then:
 
-* terms made only of word characters are looked up in the line's token set
-  (``array_intersect``), which equals the boundary rule exactly;
-* other terms (phrases, punctuation) use a cheap ``contains`` guard before a
-  boundary-anchored ``rlike``.
+* a term made only of word characters matches exactly when it is a token;
+* any other term (phrase, punctuation) can only match when all of its words
+  are tokens, so that cheap check guards a ``contains`` and a
+  boundary-anchored ``rlike``, which decide.
 """
 
 from __future__ import annotations
@@ -101,54 +102,78 @@ def rule_pack_from_rows(pack_id: str, rows: list[dict]) -> RulePack:
 
 
 def tokens_expr(text: Column) -> Column:
-    """Distinct maximal runs of word characters in the text."""
-    return F.array_distinct(F.split(text, f"{NON_WORD}+"))
+    """Maximal runs of word characters in the text (may repeat)."""
+    return F.split(text, f"{NON_WORD}+")
 
 
 def _str_array(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast(T.ArrayType(T.StringType()))
 
 
-def matched_terms(text: Column, tokens: Column, terms: list[str]) -> Column:
-    """Distinct terms of the list found in the text (unsorted)."""
-    words = [t for t in terms if is_word_term(t)]
-    phrases = [t for t in terms if not is_word_term(t)]
-    parts: list[Column] = []
-    if words:
-        parts.append(F.array_intersect(tokens, _str_array(words)))
-    if phrases:
-        parts.append(F.array_compact(F.array(*[
-            F.when(text.contains(p) & text.rlike(term_pattern(p)), F.lit(p)) for p in phrases
-        ])))
-    if not parts:
+_WORD_RUN = re.compile(r"[^\W]+", re.UNICODE)
+
+
+def term_words(term: str) -> list[str]:
+    """Word runs of a term; each must be a whole token wherever the term matches."""
+    return [w for w in _WORD_RUN.findall(term)]
+
+
+def needed_words(terms: list[str]) -> list[str]:
+    out: set[str] = set()
+    for t in terms:
+        out.update(term_words(t))
+    return sorted(out)
+
+
+def word_hits(tokens: Column, terms: list[str]) -> Column:
+    """The words of the given terms that occur as tokens: one hash intersection
+    per line, against which every term is then checked cheaply."""
+    return F.array_intersect(tokens, _str_array(needed_words(terms)))
+
+
+def term_match(text: Column, hits: Column, term: str) -> Column:
+    """Whether one normalized term matches the line.
+
+    A term made only of word characters matches exactly when it is a token.
+    Any other term needs all of its word runs among the tokens (a necessary
+    condition) and then a boundary-anchored regex match."""
+    words = term_words(term)
+    present = [F.array_contains(hits, F.lit(w)) for w in words]
+    if is_word_term(term):
+        return present[0]
+    guard = text.contains(term)
+    for p in present:
+        guard = p & guard
+    return guard & text.rlike(term_pattern(term))
+
+
+def matched_terms(text: Column, hits: Column, terms: list[str]) -> Column:
+    """Distinct terms of the list found in the text, in ascending order."""
+    if not terms:
         return _str_array([])
-    return parts[0] if len(parts) == 1 else F.array_union(parts[0], parts[1])
+    return F.array_compact(F.array(*[F.when(term_match(text, hits, t), F.lit(t)) for t in sorted(set(terms))]))
 
 
-def hit_count(text: Column, tokens: Column, terms: list[str]) -> Column:
+def hit_count(text: Column, hits: Column, terms: list[str]) -> Column:
     """Number of distinct terms of the list found in the text."""
-    words = [t for t in terms if is_word_term(t)]
-    phrases = [t for t in terms if not is_word_term(t)]
     total: Column = F.lit(0)
-    if words:
-        total = total + F.size(F.array_intersect(tokens, _str_array(words)))
-    for p in phrases:
-        total = total + F.when(text.contains(p) & text.rlike(term_pattern(p)), 1).otherwise(0)
+    for t in sorted(set(terms)):
+        total = total + F.when(term_match(text, hits, t), 1).otherwise(0)
     return total.cast("int")
 
 
-def theme_scores_expr(pack: RulePack, text: Column, tokens: Column, with_matches: bool) -> Column:
+def theme_scores_expr(pack: RulePack, text: Column, hits: Column, with_matches: bool) -> Column:
     """Array with one struct per theme, in rank order: theme, rank, hit counts,
     score and (optionally) the matched keywords in ascending order."""
     items = []
     for t in pack.themes:
         if with_matches:
-            matched = F.array_sort(matched_terms(text, tokens, t.keywords))
+            matched = matched_terms(text, hits, t.keywords)
             pos = F.size(matched)
         else:
             matched = None
-            pos = hit_count(text, tokens, t.keywords)
-        neg = hit_count(text, tokens, t.negatives)
+            pos = hit_count(text, hits, t.keywords)
+        neg = hit_count(text, hits, t.negatives)
         fields = [
             F.lit(t.theme).alias("theme"), F.lit(t.rank).alias("theme_rank"),
             pos.cast("int").alias("positive_hits"), neg.alias("negative_hits"),
@@ -160,16 +185,19 @@ def theme_scores_expr(pack: RulePack, text: Column, tokens: Column, with_matches
     return F.array(*items)
 
 
-def _with_tokens(df: DataFrame, text_col: str) -> DataFrame:
-    return df.withColumn("_tokens", tokens_expr(F.col(text_col)))
+def _with_hits(df: DataFrame, text_col: str, terms: list[str]) -> DataFrame:
+    return df.withColumn("_tokens", word_hits(tokens_expr(F.col(text_col)), terms))
 
 
 def score_themes(df: DataFrame, pack: RulePack, text_col: str = "text") -> DataFrame:
     """One row per line and theme with at least one matching term (keyword or
     negative): hits, score and matched keywords. Keeps the other columns."""
-    scored = _with_tokens(df, text_col).withColumn(
+    scored = _with_hits(df, text_col, pack.terms).withColumn(
         "_scores", theme_scores_expr(pack, F.col(text_col), F.col("_tokens"), with_matches=True))
-    exploded = scored.drop("_tokens").withColumn("_s", F.explode("_scores")).drop("_scores")
+    # explode_outer: the array always has one entry per theme, and the outer
+    # form keeps the optimizer from pushing an inferred size filter (and with
+    # it a copy of the whole scoring expression) below this projection.
+    exploded = scored.drop("_tokens").withColumn("_s", F.explode_outer("_scores")).drop("_scores")
     exploded = exploded.filter((F.col("_s.positive_hits") + F.col("_s.negative_hits")) > 0)
     return exploded.select("*", "_s.theme", "_s.positive_hits", "_s.negative_hits", "_s.score", "_s.matched").drop("_s")
 
@@ -187,7 +215,7 @@ def classify(df: DataFrame, pack: RulePack, text_col: str = "text", keep_text: b
     if not pack.themes:
         out = df.withColumn("theme", F.lit(OTHER_THEME)).withColumn("theme_score", F.lit(0))
         return out if keep_text else out.drop(text_col)
-    scored = _with_tokens(df, text_col).withColumn(
+    scored = _with_hits(df, text_col, pack.terms).withColumn(
         "_best", best_theme_expr(theme_scores_expr(pack, F.col(text_col), F.col("_tokens"), with_matches=False)))
     positive = F.col("_best.score") > 0
     out = scored.withColumn("theme", F.when(positive, F.col("_best.theme")).otherwise(F.lit(OTHER_THEME))) \
@@ -198,5 +226,5 @@ def classify(df: DataFrame, pack: RulePack, text_col: str = "text", keep_text: b
 
 def matched_any_terms(df: DataFrame, terms: list[str], text_col: str = "text") -> DataFrame:
     """Add ``_terms``: every distinct term of the list that the line's text matches."""
-    tokens = tokens_expr(F.col(text_col))
-    return df.withColumn("_terms", matched_terms(F.col(text_col), tokens, terms))
+    hits = word_hits(tokens_expr(F.col(text_col)), terms)
+    return df.withColumn("_terms", matched_terms(F.col(text_col), hits, terms))

@@ -140,7 +140,7 @@ def scorecards(c: Comparison) -> DataFrame:
     guards = c.guardrails.groupBy("pilot_id").agg(F.collect_list(F.struct(
         "position", "metric", "required", "limit_pct", "status")).alias("guardrails"))
     comp = c.comparability.select("pilot_id", F.struct("status", "blockers", "warnings", "priority_mix_distance",
-                                                       "mttr_coverage_delta").alias("comparability"))
+                                                       "mttr_coverage_delta").alias("_comparability"))
     j = c.decisions.join(charters, "pilot_id").join(comp, "pilot_id").join(changes, "pilot_id", "left") \
         .join(guards, "pilot_id", "left")
     doc = F.to_json(F.struct(
@@ -148,7 +148,7 @@ def scorecards(c: Comparison) -> DataFrame:
         F.struct(F.col("pilot_id"), F.col("name"), F.col("intervention")).alias("pilot"),
         F.struct(F.col("baseline_cohort_size").alias("cohort_size")).alias("baseline"),
         F.struct(F.col("follow_up_cohort_size").alias("cohort_size")).alias("follow_up"),
-        F.col("comparability"),
+        F.col("_comparability").alias("comparability"),
         F.struct(F.col("primary_metric").alias("metric"), F.col("min_improvement_pct").alias("threshold_pct"),
                  F.col("primary_improvement_pct").alias("improvement_pct")).alias("primary"),
         F.coalesce(F.col("metrics"), F.array()).alias("metrics"),
