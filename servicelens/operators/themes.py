@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servicelens.functions.text import NON_WORD, WORD
+from servicelens.functions.text import NON_WORD, WORD, WS
 
 OTHER_THEME = "Other / Unclear"
 DEFAULT_PACK = "default"
@@ -53,8 +53,10 @@ def _java_literal(term: str) -> str:
 
 
 def term_pattern(term: str) -> str:
-    """Java regex for a normalized term with word boundaries on both sides."""
-    return f"(?<!{WORD}){_java_literal(term)}(?!{WORD})"
+    """Java regex for a normalized term with word boundaries on both sides;
+    each space in the term matches any run of Unicode whitespace."""
+    body = f"{WS}+".join(_java_literal(part) for part in term.split(" "))
+    return f"(?<!{WORD}){body}(?!{WORD})"
 
 
 @dataclass
@@ -141,7 +143,7 @@ def term_match(text: Column, hits: Column, term: str) -> Column:
     present = [F.array_contains(hits, F.lit(w)) for w in words]
     if is_word_term(term):
         return present[0]
-    guard = text.contains(term)
+    guard = F.lit(True) if " " in term else text.contains(term)
     for p in present:
         guard = p & guard
     return guard & text.rlike(term_pattern(term))
