@@ -17,8 +17,9 @@ every word the pack's terms contain. Then:
 
 * a term made only of word characters matches exactly when it is a token;
 * any other term (phrase, punctuation) can only match when all of its words
-  are tokens, so that cheap check guards a ``contains`` and a
-  boundary-anchored ``rlike``, which decide.
+  are tokens and (on single-spaced text) the term is a substring; those cheap
+  checks guard a boundary-anchored ``rlike``, which decides. Text with other
+  whitespace (tabs, no-break spaces) skips the substring guard.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servicelens.functions.text import NON_WORD, WORD, WS
+from servicelens.functions.text import NON_WORD, WHITESPACE_CLASS, WORD, WS
 
 OTHER_THEME = "Other / Unclear"
 DEFAULT_PACK = "default"
@@ -133,7 +134,14 @@ def word_hits(tokens: Column, terms: list[str]) -> Column:
     return F.array_intersect(tokens, _str_array(needed_words(terms)))
 
 
-def term_match(text: Column, hits: Column, term: str) -> Column:
+def odd_whitespace(text: Column) -> Column:
+    """Whether the text holds whitespace other than single spaces (tabs, no-break
+    spaces, runs); classification text never does, so phrase checks can use a
+    plain substring guard there."""
+    return text.rlike(f"[{WHITESPACE_CLASS.replace(' ', '')}]|  ")
+
+
+def term_match(text: Column, hits: Column, term: str, odd: Column | None = None) -> Column:
     """Whether one normalized term matches the line.
 
     A term made only of word characters matches exactly when it is a token.
@@ -143,39 +151,42 @@ def term_match(text: Column, hits: Column, term: str) -> Column:
     present = [F.array_contains(hits, F.lit(w)) for w in words]
     if is_word_term(term):
         return present[0]
-    guard = F.lit(True) if " " in term else text.contains(term)
+    guard = text.contains(term)
+    if " " in term and odd is not None:
+        guard = guard | odd
     for p in present:
         guard = p & guard
     return guard & text.rlike(term_pattern(term))
 
 
-def matched_terms(text: Column, hits: Column, terms: list[str]) -> Column:
+def matched_terms(text: Column, hits: Column, terms: list[str], odd: Column | None = None) -> Column:
     """Distinct terms of the list found in the text, in ascending order."""
     if not terms:
         return _str_array([])
-    return F.array_compact(F.array(*[F.when(term_match(text, hits, t), F.lit(t)) for t in sorted(set(terms))]))
+    return F.array_compact(F.array(*[F.when(term_match(text, hits, t, odd), F.lit(t)) for t in sorted(set(terms))]))
 
 
-def hit_count(text: Column, hits: Column, terms: list[str]) -> Column:
+def hit_count(text: Column, hits: Column, terms: list[str], odd: Column | None = None) -> Column:
     """Number of distinct terms of the list found in the text."""
     total: Column = F.lit(0)
     for t in sorted(set(terms)):
-        total = total + F.when(term_match(text, hits, t), 1).otherwise(0)
+        total = total + F.when(term_match(text, hits, t, odd), 1).otherwise(0)
     return total.cast("int")
 
 
-def theme_scores_expr(pack: RulePack, text: Column, hits: Column, with_matches: bool) -> Column:
+def theme_scores_expr(pack: RulePack, text: Column, hits: Column, with_matches: bool,
+                      odd: Column | None = None) -> Column:
     """Array with one struct per theme, in rank order: theme, rank, hit counts,
     score and (optionally) the matched keywords in ascending order."""
     items = []
     for t in pack.themes:
         if with_matches:
-            matched = matched_terms(text, hits, t.keywords)
+            matched = matched_terms(text, hits, t.keywords, odd)
             pos = F.size(matched)
         else:
             matched = None
-            pos = hit_count(text, hits, t.keywords)
-        neg = hit_count(text, hits, t.negatives)
+            pos = hit_count(text, hits, t.keywords, odd)
+        neg = hit_count(text, hits, t.negatives, odd)
         fields = [
             F.lit(t.theme).alias("theme"), F.lit(t.rank).alias("theme_rank"),
             pos.cast("int").alias("positive_hits"), neg.alias("negative_hits"),
@@ -188,18 +199,19 @@ def theme_scores_expr(pack: RulePack, text: Column, hits: Column, with_matches:
 
 
 def _with_hits(df: DataFrame, text_col: str, terms: list[str]) -> DataFrame:
-    return df.withColumn("_tokens", word_hits(tokens_expr(F.col(text_col)), terms))
+    return df.withColumn("_tokens", word_hits(tokens_expr(F.col(text_col)), terms)) \
+        .withColumn("_odd_ws", odd_whitespace(F.col(text_col)))
 
 
 def score_themes(df: DataFrame, pack: RulePack, text_col: str = "text") -> DataFrame:
     """One row per line and theme with at least one matching term (keyword or
     negative): hits, score and matched keywords. Keeps the other columns."""
     scored = _with_hits(df, text_col, pack.terms).withColumn(
-        "_scores", theme_scores_expr(pack, F.col(text_col), F.col("_tokens"), with_matches=True))
+        "_scores", theme_scores_expr(pack, F.col(text_col), F.col("_tokens"), True, F.col("_odd_ws")))
     # explode_outer: the array always has one entry per theme, and the outer
     # form keeps the optimizer from pushing an inferred size filter (and with
     # it a copy of the whole scoring expression) below this projection.
-    exploded = scored.drop("_tokens").withColumn("_s", F.explode_outer("_scores")).drop("_scores")
+    exploded = scored.drop("_tokens", "_odd_ws").withColumn("_s", F.explode_outer("_scores")).drop("_scores")
     exploded = exploded.filter((F.col("_s.positive_hits") + F.col("_s.negative_hits")) > 0)
     return exploded.select("*", "_s.theme", "_s.positive_hits", "_s.negative_hits", "_s.score", "_s.matched").drop("_s")
 
@@ -218,15 +230,17 @@ def classify(df: DataFrame, pack: RulePack, text_col: str = "text", keep_text: b
         out = df.withColumn("theme", F.lit(OTHER_THEME)).withColumn("theme_score", F.lit(0))
         return out if keep_text else out.drop(text_col)
     scored = _with_hits(df, text_col, pack.terms).withColumn(
-        "_best", best_theme_expr(theme_scores_expr(pack, F.col(text_col), F.col("_tokens"), with_matches=False)))
+        "_best", best_theme_expr(theme_scores_expr(pack, F.col(text_col), F.col("_tokens"), False,
+                                                   F.col("_odd_ws"))))
     positive = F.col("_best.score") > 0
     out = scored.withColumn("theme", F.when(positive, F.col("_best.theme")).otherwise(F.lit(OTHER_THEME))) \
         .withColumn("theme_score", F.when(positive, F.col("_best.score")).otherwise(F.lit(0)).cast("int")) \
-        .drop("_best", "_tokens")
+        .drop("_best", "_tokens", "_odd_ws")
     return out if keep_text else out.drop(text_col)
 
 
 def matched_any_terms(df: DataFrame, terms: list[str], text_col: str = "text") -> DataFrame:
     """Add ``_terms``: every distinct term of the list that the line's text matches."""
-    hits = word_hits(tokens_expr(F.col(text_col)), terms)
-    return df.withColumn("_terms", matched_terms(F.col(text_col), hits, terms))
+    with_hits = _with_hits(df, text_col, terms)
+    out = with_hits.withColumn("_terms", matched_terms(F.col(text_col), F.col("_tokens"), terms, F.col("_odd_ws")))
+    return out.drop("_tokens", "_odd_ws")

@@ -22,6 +22,7 @@ from servicelens.operators import quality as Q
 from servicelens.operators import themes as TH
 from servicelens.operators.tickets import NORMALIZED_COLUMNS
 from servicelens.plans.workspace import Workspace
+from servicelens.session import materialize
 
 LINE_KEY = ["source_table", "export_id", "line_no"]
 # ticket_rows columns cleaned by the free-text rules.
@@ -150,11 +151,11 @@ def keyword_hits(spark: SparkSession, root: str) -> DataFrame:
         lines = TH.classify(lines, pack, keep_text=True).withColumnRenamed("theme", f"_win_{p}") \
             .drop("theme_score")
         winners.append(F.struct(F.lit(p).alias("pack_id"), F.col(f"_win_{p}").alias("winner")))
-    # The outer forms keep the optimizer from copying the matching expression
-    # into an inferred filter; lines without a match are dropped right after.
-    matched = TH.matched_any_terms(lines, sorted(all_terms)).select(
-        F.explode_outer("_terms").alias("term_key"), F.array(*winners).alias("_w")) \
-        .filter(F.col("term_key").isNotNull()).select("term_key", F.inline_outer("_w"))
+    # One narrow row per line (matched terms and each pack's winner), written
+    # once so the scoring expressions run exactly once per line.
+    per_line = materialize(TH.matched_any_terms(lines, sorted(all_terms)).select(
+        "_terms", F.array(*winners).alias("_w")))
+    matched = per_line.select(F.explode("_terms").alias("term_key"), "_w").select("term_key", F.inline("_w"))
     counts = matched.groupBy("pack_id", "term_key", "winner").agg(F.count(F.lit(1)).alias("_n"))
     norm = F.lower(F.regexp_replace(F.trim(F.col("term")), "\\s+", " "))
     rule_rows = rules.select("rule_id", "pack_id", "theme", "term", "is_negative", norm.alias("term_key"))
