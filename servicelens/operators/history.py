@@ -72,3 +72,18 @@ def purge_history(spark: SparkSession, path: str) -> DataFrame:
     empty = spark.createDataFrame([], HISTORY_SCHEMA)
     empty.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Latest stored decision per pilot, written as plain SQL over the history and
+# charter tables (a check of history_latest_decision).
+LATEST_DECISION_SQL = """
+SELECT h.pilot_id,
+       count(*) AS runs,
+       arg_max(h.run_id, struct_pack(t := h.recorded_at, r := h.run_id)) AS latest_run_id,
+       arg_max(h.decision, struct_pack(t := h.recorded_at, r := h.run_id)) AS latest_decision,
+       max(h.recorded_at) AS latest_recorded_at,
+       bool_or(c.pilot_id IS NOT NULL) AS charter_exists
+FROM scorecard_history h
+LEFT JOIN (SELECT DISTINCT pilot_id FROM pilot_charters) c ON c.pilot_id = h.pilot_id
+GROUP BY h.pilot_id
+"""

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from servicelens.functions.numbers import parse_nonnegative_whole, pct
-from servicelens.functions.text import FEEDBACK_TEXT_NULLS, clean_feedback_text, null_tokens, trim_ws
+from servicelens.functions.text import (
+    FEEDBACK_TEXT_NULLS, READER_NULL_TOKENS, clean_feedback_text, null_tokens, trim_ws,
+)
 from servicelens.functions.vocab import parse_flag
 from servicelens.operators.headers import FEEDBACK_FIELDS, HeaderMapping, detect_headers
 from servicelens.operators.tickets import raw
@@ -199,3 +201,19 @@ def clean_table_profile(raw_df: DataFrame, exclude: tuple[str, ...] = ("export_i
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+# Repeated ticket lines per export as plain SQL over both raw layouts (a check
+# of duplicate_count): id cells equal to a reader null token count as null and
+# all nulls count together as one value.
+DUPLICATE_COUNT_SQL = """
+WITH ids AS (
+  SELECT export_id, CASE WHEN number IN ({tokens}) THEN NULL ELSE number END AS id FROM ticket_rows
+  UNION ALL
+  SELECT export_id, CASE WHEN issue_key IN ({tokens}) THEN NULL ELSE issue_key END FROM tracker_issues
+)
+SELECT export_id, count(*) AS total_rows,
+       count(DISTINCT id) + CAST(bool_or(id IS NULL) AS BIGINT) AS distinct_ids,
+       count(*) - count(DISTINCT id) - CAST(bool_or(id IS NULL) AS BIGINT) AS duplicate_rows
+FROM ids GROUP BY export_id
+""".format(tokens=", ".join("'" + t.replace("'", "''") + "'" for t in READER_NULL_TOKENS))
