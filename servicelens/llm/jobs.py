@@ -9,7 +9,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicelens.llm import id_store, packing, prefix_tokens, warc
+from servicelens.llm import decontamination, id_store, packing, prefix_tokens, quality_rules, url_filter, warc
+
+# Explicit verdicts: host and start of the path; subdomains are included.
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,3 +42,20 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text counts and verdict of every document, by rules learned from the labels."""
+    documents = _table(spark, root, "documents")
+    judged = quality_rules.judge(documents, quality_rules.learn_rules(documents, _table(spark, root, "labels")))
+    return judged.select("doc_id", *[f"quality_counts.{c}" for c in quality_rules.COUNTS[:5]], "base_failed", "kept")
+
+
+def judge_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that occur in documents, also with changed words."""
+    return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
