@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicelens.llm import decontamination, id_store, near_duplicates, packing, prefix_tokens, quality_rules, url_filter, warc
+from servicelens.llm import decontamination, id_store, language_model, near_duplicates, packing, prefix_tokens, quality_rules, url_filter, warc
 
 # Explicit verdicts: host and start of the path; subdomains are included.
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
@@ -64,3 +64,10 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Class and links of every document among texts with 0.8 or more of their 5-word shingles in common."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    documents = _table(spark, root, "documents")
+    model = language_model.train(documents.filter(~language_model.held_out(documents["doc_id"])))
+    return language_model.score_documents(documents, model)

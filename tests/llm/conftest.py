@@ -17,6 +17,12 @@ def tokenizers_folder():
     return os.environ["TOKENIZER_DIR"]
 
 
+@pytest.fixture(scope="session")
+def data_root():
+    """Folder holding sf0.001, sf0.01 and sf0.1."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def odd_documents(spark):
     """Made-up documents: nulls, empty and long texts, ties, repeated rows, extra columns."""
