@@ -82,13 +82,12 @@ def best_stretch(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, i
     return first + start, end - start, int(same[start:end].sum())
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10) -> DataFrame:
-    """Benchmark items found in documents: ``doc_id, item_id, first_word, n_words, n_equal``.
+def leaking_texts(documents: DataFrame, benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """Benchmark items found in texts: hashes ``key`` and ``item`` of the two, and the best stretch.
 
     A stretch counts if it has ``min_words`` equal words, or the whole item if
     that is shorter, and its changed words are outweighed by three equal ones
-    each. One row per document and item, the longest stretch first; copies of a
-    text are searched once. Null and empty texts, and items shorter than a
+    each. One row per distinct text and item; copies of a text are searched once. Null and empty texts, and items shorter than a
     window of 7 words, match nothing.
     """
     spark = documents.sparkSession
@@ -114,12 +113,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10)
         columns = np.array(found, np.int32).reshape(-1, 4).T
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=["first_word", "n_words", "n_equal", "item_words"])
 
-    wanted = documents.filter("text is not null").select("doc_id", "text", F.xxhash64("text").alias("key")).join(hits.select("key").distinct(), "key", "left_semi")
+    wanted = texts.join(hits.select("key").distinct(), "key", "left_semi")
     one = wanted.groupBy("key").agg(F.first("text").alias("text"))
     checked = one.join(hits, "key").join(items.withColumnRenamed("text", "item_text"), "item")
     checked = checked.select("key", "item", verify("text", "item_text", "shift").alias("v")).select("key", "item", "v.*")
     checked = checked.filter(F.col("n_equal") >= F.least(F.lit(min_words), F.col("item_words")))
-    best = stored(checked.groupBy("key", "item").agg(F.max(F.struct("n_equal", "n_words", "first_word")).alias("b")), "verified-leaks")
+    return stored(checked.groupBy("key", "item").agg(F.max(F.struct("n_equal", "n_words", "first_word")).alias("b")), "verified-leaks")
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """``doc_id, item_id, first_word, n_words, n_equal`` for every document and benchmark item it holds."""
+    best = leaking_texts(documents, benchmark, min_words)
     ids = benchmark.filter("text is not null").select("item_id", F.xxhash64("text").alias("item"))
     return (documents.select("doc_id", F.xxhash64("text").alias("key")).join(best, "key").join(ids, "item")
             .select("doc_id", "item_id", "b.first_word", "b.n_words", "b.n_equal"))
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """The documents that hold no benchmark item; null texts stay."""
+    found = leaking_texts(documents, benchmark, min_words).select(F.col("key").alias("_key")).distinct()
+    return documents.withColumn("_key", F.xxhash64("text")).join(found, "_key", "left_anti").drop("_key")

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicelens.llm import decontamination, id_store, language_model, near_duplicates, packing, prefix_tokens, quality_rules, url_filter, warc
+from servicelens.llm import decontamination, id_store, language_model, near_duplicates, packing, prefix_tokens, quality_rules, repeats, url_filter, warc
 
 # Explicit verdicts: host and start of the path; subdomains are included.
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
@@ -71,3 +71,8 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     model = language_model.train(documents.filter(~language_model.held_out(documents["doc_id"])))
     return language_model.score_documents(documents, model)
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    return repeats.removal_report(_table(spark, root, "documents"))

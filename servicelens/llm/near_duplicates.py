@@ -222,3 +222,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     by_text = texts.select("node", "text_id").join(linked, "node", "left").join(classes, "component", "left").join(links, "node", "left")
     by_text = by_text.select("node", "text_id", F.coalesce("class_id", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return keyed.select("doc_id", "node").join(by_text, "node").select("doc_id", "class_id", "text_id", "n_links")
+
+
+def keep_one(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One row of each class of near duplicates: the first in the table's order.
+
+    Rows are told apart by their place, so repeated and null ids do no harm;
+    ``documents`` must be a stored table, whose order is the same at each read.
+    """
+    placed = documents.withColumn("_place", F.monotonically_increasing_id())
+    found = near_duplicates(placed.select(F.col("_place").alias("doc_id"), "text"), threshold)
+    return placed.join(found.filter("doc_id = class_id").select(F.col("doc_id").alias("_place")), "_place", "left_semi").drop("_place")
