@@ -19,8 +19,14 @@ from servicelens.llm.textscan import find_words, span_hashes
 UNIT_LIMIT = 3_000_000
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_STOP = np.zeros(256, bool)
+_STOP[list(b".,;:!?")] = True
+
+
 def unit_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Ends of units: after each word and at the borders of texts.
+    """Ends of units: after each word, before its closing marks and at the borders of texts.
 
     A word that may end in a white-space character beyond ASCII stays joined
     with what follows, since tokenizers treat the two as one run.
@@ -29,7 +35,10 @@ def unit_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     last, second, third = (data[np.maximum(ends - k, 0)] for k in (1, 2, 3))
     wide = (second == 0xC2) & ((last == 0x85) | (last == 0xA0))
     wide |= np.isin(third, (0xE1, 0xE2, 0xE3)) & np.isin(second, (0x80, 0x81, 0x9A))
-    return np.unique(np.concatenate([ends[~wide], offsets]))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = _LETTER[data[:-1]] & _STOP[data[1:]]
+    cuts[ends[~wide]] = cuts[offsets] = True
+    return np.flatnonzero(cuts)
 
 
 class UnitValues:
