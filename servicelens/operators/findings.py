@@ -85,6 +85,7 @@ def export_facts(lines: DataFrame, themes: DataFrame, backlog: DataFrame, agenti
     facts = (lines
              .join(ordered_list(themes, "position", "theme", 5, "top_themes5"), KEYS, "left")
              .join(ordered_list(eligible, "_e", "theme", 8, "eligible8"), KEYS, "left")
+             .join(eligible.groupBy(*KEYS).agg(F.collect_set("theme").alias("eligible_all")), KEYS, "left")
              .join(ordered_list(named, "_n", "theme", 5, "named5"), KEYS, "left")
              .join(other, KEYS, "left").join(any_low, KEYS, "left")
              .join(ordered_list(backlog, "position", "theme", 1, "backlog1"), KEYS, "left")
@@ -238,7 +239,7 @@ def uat_cases(facts: DataFrame) -> DataFrame:
 
     arr_type = "array<struct<area:string,gate:string,subject:string>>"
     eligible = _arr("eligible8")
-    approval = F.coalesce(*[F.when(F.array_contains(eligible, t), _s(t)) for t in APPROVAL_THEMES])
+    approval = F.coalesce(*[F.when(F.array_contains(_arr("eligible_all"), t), _s(t)) for t in APPROVAL_THEMES])
     missing = _arr("missing_core")
     lifecycle = F.transform(eligible, lambda t: case("lifecycle", "Must", t))
     sla = F.transform(_arr("priorities4"), lambda p: case(

@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from servicelens.session import materialize
+
+# Row ids hold the partition above this many bits and the row within it below.
+_ROW_BITS = 33
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in a total order without pulling them into one task.
 
-    Rows are range-partitioned and sorted on the order keys; each partition
-    numbers its rows, and the per-partition row counts (one small row per
-    partition) give each partition its offset.
+    Rows are range-partitioned, sorted and written once; the written rows give
+    both each row's place in its partition and the sizes of the partitions
+    before it. Working both out from the plan would sample the range borders
+    twice, and rows could then change partitions in between.
     """
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) \
-        .withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_part", "_local", "_offset")
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    placed = materialize(ranged.withColumn("_row", F.monotonically_increasing_id()))
+    part = F.shiftright("_row", _ROW_BITS)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    out = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    within = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return out.withColumn(name, (F.col("_offset") + within + 1).cast("long")).drop("_part", "_row", "_offset")

@@ -25,15 +25,15 @@ def _ws(spark: SparkSession, root: str) -> Workspace:
 
 # Volume -------------------------------------------------------------------------
 def volume_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return S.volume_by_month(_ws(spark, root).classified, K)
+    return S.volume_by_month(_ws(spark, root).normalized, K)
 
 
 def volume_mix(spark: SparkSession, root: str) -> DataFrame:
-    return S.volume_mix(_ws(spark, root).classified, K)
+    return S.volume_mix(_ws(spark, root).normalized, K)
 
 
 def open_backlog(spark: SparkSession, root: str) -> DataFrame:
-    return S.open_backlog(_ws(spark, root).classified, K)
+    return S.open_backlog(_ws(spark, root).normalized, K)
 
 
 # Themes -------------------------------------------------------------------------
@@ -51,7 +51,7 @@ def theme_top_values(spark: SparkSession, root: str) -> DataFrame:
 
 # Resolution time ------------------------------------------------------------------
 def mttr_overall(spark: SparkSession, root: str) -> DataFrame:
-    return S.mttr_overall(_ws(spark, root).classified, K)
+    return S.mttr_overall(_ws(spark, root).normalized, K)
 
 
 def mttr_by_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -80,11 +80,11 @@ def friction_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def application_landscape(spark: SparkSession, root: str) -> DataFrame:
-    return S.application_landscape(_ws(spark, root).classified, K)
+    return S.application_landscape(_ws(spark, root).normalized, K)
 
 
 def observed_values(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).observed
+    return S.observed_values(_ws(spark, root).normalized, K)
 
 
 # Data quality -------------------------------------------------------------------------

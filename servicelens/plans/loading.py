@@ -8,6 +8,7 @@ export behind, and other exports are untouched.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,10 @@ def write_canonical(df: DataFrame, path: str) -> None:
 
 
 def read_canonical(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CANONICAL_COLUMNS)
+    """The table's columns; ids come back as they were written, not as partition
+    names suggest."""
+    table = spark.read.parquet(path)
+    return table.withColumns({c: F.col(c).cast("long") for c in PARTITION_COLUMNS}).select(*CANONICAL_COLUMNS)
 
 
 def load_canonical(spark: SparkSession, root: str, path: str) -> DataFrame:
@@ -99,7 +103,9 @@ def load_next_exports(spark: SparkSession, root: str, table_path: str, log_path:
 def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
     try:
         return spark.read.parquet(log_path).select(*LOG_COLUMNS)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "export_id bigint, source_table string, rows_loaded bigint")
 
 

@@ -110,7 +110,7 @@ def analyze_export(spark: SparkSession, root: str) -> DataFrame:
 
 def _rows(df: DataFrame, name: str, order: str | None = None) -> DataFrame:
     """Per export, the result's rows as an ordered array of structs."""
-    value_cols = [c for c in df.columns if c not in K]
+    value_cols = [c for c in df.columns if c not in (*K, "_o")]
     key = F.col(order) if order else F.lit(0)
     agg = df.groupBy(*K).agg(F.array_sort(F.collect_list(F.struct(key.alias("_o"), F.struct(*value_cols).alias("_v"))))
                              .alias("_l"))
@@ -142,12 +142,12 @@ def analysis_documents(spark: SparkSession, root: str) -> DataFrame:
     doc = F.to_json(F.struct(
         F.col("quality"), F.col("themes"), F.col("pareto"),
         F.struct(F.col("overall"), F.col("by_dimension")).alias("mttr"),
-        F.col("backlog").alias("opportunities"), F.col("roi"),
+        F.coalesce("backlog", F.array()).alias("opportunities"), F.col("roi"),
         F.struct(F.col("lines").alias("tickets"), F.col("by_month")).alias("volume"),
         F.col("pilot"),
         F.struct(F.lit(ws.pack_id).alias("rule_pack"), F.lit(fp["fingerprint"] if fp else None).alias("fingerprint"),
                  F.current_timestamp().cast("string").alias("run_at"),
-                 F.lit("planning estimates, not commitments").alias("note")).alias("metadata")))
+                 F.lit("planning estimates, not commitments").alias("note")).alias("metadata")), {"ignoreNullFields": "false"})
     return j.select(*K, doc.alias("document"))
 
 
@@ -162,7 +162,3 @@ def write_analysis_json(spark: SparkSession, root: str, out_dir: str) -> DataFra
 
 def export_analysis_json(spark: SparkSession, root: str) -> DataFrame:
     return write_analysis_json(spark, root, scratch_path(spark, "json"))
-
-
-def quality_tables(ws: Workspace) -> list[DataFrame]:
-    return [Q.completeness(ws.mapped, ws.mappings)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from servicelens.operators import pilots as P
 from servicelens.plans.workspace import Workspace
+from servicelens.session import scratch_path
 
 # Wording attached to every decision: before/after is not a controlled trial.
 EVIDENCE_NOTE = "association, not causation"
@@ -77,7 +78,8 @@ def _cmp(spark: SparkSession, root: str) -> Comparison:
 
 
 def validate_charters(spark: SparkSession, root: str) -> DataFrame:
-    """First reason each charter is invalid; invalid charters are not compared."""
+    """First reason each charter is invalid; invalid charters are set aside in a table."""
+    quarantine_invalid_charters(spark, root, scratch_path(spark, "invalid-charters"))
     return P.validate_charters(Workspace(spark, root).tables.pilot_charters)
 
 
