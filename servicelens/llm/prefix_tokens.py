@@ -11,6 +11,7 @@ token budget, without encoding again.
 from __future__ import annotations
 
 import json
+import os
 import re
 
 import numpy as np
@@ -24,6 +25,8 @@ from servicelens.llm.units import UnitValues, load_tokenizer
 CONTRACTIONS = ("'re", "'ve", "'ll")
 # Runs of white space, whose last character joins the word that follows.
 SPACE_RUNS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
+# One pre-token, whatever the text around it.
+PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 RESULT = "n_bytes long, n_tokens long, steps binary"
 
 
@@ -51,6 +54,7 @@ class PrefixCounter:
         self.tokenizer = load_tokenizer(path)
         self.follows: dict[tuple[bytes, bytes], bool] = {}
         self.words: dict[str, list[int]] = {}
+        self.latest: tuple[bytes, list[int], list[bytes]] = (b"", [0], [b""])
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def _merged(self, word: bytes) -> list[bytes]:
@@ -76,14 +80,18 @@ class PrefixCounter:
         if word in self.words:
             return self.words[word]
         raw = word.encode()
-        counts, last = [0], [b""]
-        for end in range(1, len(raw) + 1):
+        # Words come sorted: what this one shares with the one before is known.
+        before, counts, last = self.latest
+        shared = len(os.path.commonprefix([raw, before]))
+        counts, last = counts[:shared + 1], last[:shared + 1]
+        for end in range(shared + 1, len(raw) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = raw[start:end]
                 if token in self.tokens and self._can_follow(last[start], token):
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
+        self.latest = raw, counts, last
         found = counts[1:] if len(raw) == len(word) else [
             n for i, n in enumerate(counts[1:], 1) if i == len(raw) or raw[i] & 0xC0 != 0x80]
         if word in CONTRACTIONS:  # "'r" is two pre-tokens, "'re" is one
@@ -95,6 +103,8 @@ class PrefixCounter:
 
     def of_text(self, text: str) -> list[int]:
         """Token count after each character of a text without special strings."""
+        if PLAIN_WORD.fullmatch(text):
+            return self.of_word(text)
         out: list[int] = []
         done = 0
         for word, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
@@ -133,7 +143,12 @@ _COUNTERS: dict[str, UnitValues] = {}
 def _counter(path: str) -> UnitValues:
     if path not in _COUNTERS:
         counter = PrefixCounter(path)
-        _COUNTERS[path] = UnitValues(lambda units: [counter.steps(u) for u in units], np.int8)
+
+        def steps(units: list[str]) -> list[np.ndarray]:
+            found = {unit: counter.steps(unit) for unit in sorted(units)}
+            return [found[unit] for unit in units]
+
+        _COUNTERS[path] = UnitValues(steps, np.int8)
     return _COUNTERS[path]
 
 
