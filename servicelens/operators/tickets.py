@@ -1,6 +1,6 @@
 """Canonical ticket lines: map, clean, parse and profile raw export lines.
 
-Pipeline, all lazy:
+Pipeline:
 
 1. ``mapped_lines``: one narrow ``select`` per layout that renames the mapped
    headers to ``raw_<field>`` (typed nulls for undetected fields) and nulls
@@ -8,7 +8,7 @@ Pipeline, all lazy:
 2. ``export_profile``: one aggregate per export that makes the whole-export
    choices (timestamp format per column, source of resolution time). It reads
    three narrow columns, so its scan is cheap, and its output is one small row
-   per export that the join back can broadcast at runtime.
+   per export, computed once and broadcast to the lines.
 3. ``normalize_lines``: one narrow ``select`` that parses and cleans every
    field and builds the classification text.
 """
@@ -27,9 +27,12 @@ from servicelens.functions.vocab import normalize_priority, normalize_status, pa
 from servicelens.operators.headers import (
     CANONICAL_FIELDS, FLAG_FIELDS, HeaderMapping, detect_headers,
 )
+from servicelens.session import materialize
 
 # Largest resolution time kept, in hours (one year); values outside 0..this are null.
 MAX_MTTR_HOURS = 8760.0
+# Most exports whose profiles (about 60 bytes each) are broadcast.
+BROADCAST_EXPORTS = 500_000
 # Text fields that feed the classifier, in joining order.
 TEXT_PARTS = ["category", "subcategory", "application", "short_description", "description"]
 # Fields cleaned with the free-text rules.
@@ -98,9 +101,15 @@ def export_profile(mapped: DataFrame) -> DataFrame:
 
 
 def with_profile(mapped: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """Attach the per-export profile to every line (small side, runtime broadcast)."""
-    profile = profile if profile is not None else export_profile(mapped)
-    return mapped.join(profile, ["source_table", "export_id"], "left")
+    """Attach the per-export profile to every line.
+
+    The profile is computed once and counted, then broadcast, so the raw text is
+    not shuffled; a profile of more exports than ``BROADCAST_EXPORTS`` is joined
+    by key instead.
+    """
+    profile = profile if profile is not None else materialize(export_profile(mapped))
+    side = F.broadcast(profile) if profile.count() <= BROADCAST_EXPORTS else profile
+    return mapped.join(side, ["source_table", "export_id"], "left")
 
 
 def resolution_hours(created: Column, resolved: Column, explicit_cell: Column, explicit: Column) -> Column:

@@ -9,12 +9,10 @@ folder, so the source table is never modified.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from servicelens.operators import history as HI
-from servicelens.plans.pilots import Comparison, scorecards
+from servicelens.plans.pilots import record_comparisons, working_copy
 from servicelens.plans.workspace import Workspace
-from servicelens.session import scratch_path
 
 
 def history_query(spark: SparkSession, root: str) -> DataFrame:
@@ -32,30 +30,14 @@ def history_latest_decision(spark: SparkSession, root: str) -> DataFrame:
     return HI.history_latest_decision(t.scorecard_history, t.pilot_charters)
 
 
-def _working_copy(spark: SparkSession, history: DataFrame, name: str) -> str:
-    path = scratch_path(spark, name)
-    history.select(*HI.HISTORY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
-    return path
-
-
-def append_comparisons(spark: SparkSession, root: str, history_path: str) -> DataFrame:
-    """Compare every valid charter and append one scorecard per compared pilot
-    to the history at ``history_path``; returns the history afterwards."""
-    ws = Workspace(spark, root)
-    history = spark.read.parquet(history_path)
-    run_time = F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")
-    rows = HI.new_history_rows(history, scorecards(Comparison(ws)), run_time)
-    HI.append_history(history_path, rows)
-    return spark.read.parquet(history_path)
-
-
 def history_append(spark: SparkSession, root: str) -> DataFrame:
     """The stored history with this run's scorecards appended (on a working copy)."""
-    history = Workspace(spark, root).tables.scorecard_history
-    return append_comparisons(spark, root, _working_copy(spark, history, "history"))
+    path = working_copy(spark, Workspace(spark, root).tables.scorecard_history)
+    record_comparisons(spark, root, path)
+    return spark.read.parquet(path)
 
 
 def history_purge(spark: SparkSession, root: str) -> DataFrame:
     """The history after removing every scorecard (on a working copy)."""
     history = Workspace(spark, root).tables.scorecard_history
-    return HI.purge_history(spark, _working_copy(spark, history, "history"))
+    return HI.purge_history(spark, working_copy(spark, history))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from servicelens.plans.workspace import Workspace
 from servicelens.session import scratch_path
-from servicelens.sources.tables import LAYOUT_TABLES, spread
+from servicelens.sources.tables import LAYOUT_TABLES
 
 CANONICAL_COLUMNS = [
     "desk_id", "export_id", "line_no", "source_table", "ticket_id", "id_synthetic", "created", "resolved",
@@ -31,8 +31,11 @@ def canonical_lines(ws: Workspace) -> DataFrame:
 
 
 def write_canonical(df: DataFrame, path: str) -> None:
-    """Overwrite only the (desk, export) partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the (desk, export) partitions present in ``df``.
+
+    Lines are gathered by export first, so an export is written as few files;
+    very large exports are split."""
+    (df.hint("rebalance", F.col("export_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
@@ -54,20 +57,6 @@ def load_canonical_tickets(spark: SparkSession, root: str) -> DataFrame:
     return load_canonical(spark, root, scratch_path(spark, "canonical"))
 
 
-class _ExportSubset(Workspace):
-    """A workspace whose layouts hold only the lines of chosen exports."""
-
-    def __init__(self, spark: SparkSession, root: str, exports: DataFrame):
-        super().__init__(spark, root)
-        self._exports = exports
-
-    @property
-    def layouts(self) -> dict[str, DataFrame]:
-        ids = self._exports.select("export_id")
-        return {t: spread(getattr(self.tables, t).join(F.broadcast(ids), "export_id", "left_semi"))
-                for t in LAYOUT_TABLES.values()}
-
-
 def load_next_exports(spark: SparkSession, root: str, table_path: str, log_path: str,
                       max_exports: int | None = None) -> int:
     """Load up to ``max_exports`` not-yet-loaded exports, lowest export_id first.
@@ -87,10 +76,8 @@ def load_next_exports(spark: SparkSession, root: str, table_path: str, log_path:
     if not batch:
         return 0
     chosen = spark.createDataFrame([(e,) for e in batch], "export_id bigint")
-    ws = _ExportSubset(spark, root, chosen)
-    lines = canonical_lines(ws)
-    write_canonical(lines, table_path)
-    written = read_canonical(spark, table_path).join(F.broadcast(chosen), "export_id", "left_semi")
+    write_canonical(canonical_lines(Workspace(spark, root, exports=chosen)), table_path)
+    written = read_canonical(spark, table_path).join(chosen, "export_id", "left_semi")
     counts = written.groupBy("export_id", "source_table").agg(F.count(F.lit(1)).alias("rows_loaded"))
     layout_table = F.create_map(*[F.lit(x) for kv in LAYOUT_TABLES.items() for x in kv])
     log_rows = chosen.join(exports, "export_id").join(counts, "export_id", "left").select(

@@ -1,6 +1,6 @@
 """Pilot comparison jobs over all charters at once.
 
-The classified ticket lines are read once per job; charters are joined on
+Only the lines of compared exports are classified; charters are joined on
 ``export_id`` (two rows per charter, one per period), so every compared
 charter is evaluated in the same grouped aggregates. Comparison results are
 labelled as association, not causation.
@@ -14,9 +14,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicelens.operators import history as HI
 from servicelens.operators import pilots as P
 from servicelens.plans.workspace import Workspace
-from servicelens.session import scratch_path
+from servicelens.session import materialize, scratch_path
 
 # Wording attached to every decision: before/after is not a controlled trial.
 EVIDENCE_NOTE = "association, not causation"
@@ -38,7 +39,9 @@ class Comparison:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return P.filter_cohort(self.ws.classified, self.compared)
+        exports = P.cohort_periods(self.compared).select("export_id").distinct()
+        lines = Workspace(self.ws.spark, self.ws.root, self.ws.pack_id, exports).classified
+        return P.filter_cohort(lines, self.compared)
 
     @cached_property
     def aggregates(self) -> DataFrame:
@@ -128,13 +131,33 @@ def guardrail_results(spark: SparkSession, root: str) -> DataFrame:
     return _cmp(spark, root).guardrails
 
 
+def working_copy(spark: SparkSession, history: DataFrame) -> str:
+    """Copy the history under the checkpoint folder; returns the copy's path."""
+    path = scratch_path(spark, "history")
+    history.select(*HI.HISTORY_SCHEMA.fieldNames()).write.parquet(path)
+    return path
+
+
+def record_comparisons(spark: SparkSession, root: str, history_path: str) -> DataFrame:
+    """Compare every valid charter that has a follow-up export and append one
+    scorecard each to the history at ``history_path``; returns the decisions."""
+    cards = materialize(scorecards(_cmp(spark, root)))
+    run_time = F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")
+    HI.append_history(history_path, HI.new_history_rows(spark.read.parquet(history_path), cards, run_time))
+    return cards.drop("scorecard_json")
+
+
 def compare_pilots(spark: SparkSession, root: str) -> DataFrame:
-    """Decision per valid charter with a follow-up export."""
-    return _cmp(spark, root).decisions
+    """Decision per valid charter with a follow-up export.
+
+    Invalid charters are set aside with their reason, and the scorecards are
+    appended to a working copy of the history."""
+    quarantine_invalid_charters(spark, root, scratch_path(spark, "invalid-charters"))
+    return record_comparisons(spark, root, working_copy(spark, Workspace(spark, root).tables.scorecard_history))
 
 
 def scorecards(c: Comparison) -> DataFrame:
-    """One JSON scorecard per compared charter: aggregates only, no ticket ids
+    """The decisions with one JSON scorecard each: aggregates only, no ticket ids
     or text."""
     charters = c.compared.select("pilot_id", "name", "intervention", "primary_metric", "min_improvement_pct")
     changes = c.changes.groupBy("pilot_id").agg(F.collect_list(F.struct(
@@ -157,4 +180,4 @@ def scorecards(c: Comparison) -> DataFrame:
         F.coalesce(F.col("guardrails"), F.array()).alias("guardrails"),
         F.struct(F.col("decision").alias("code"), F.lit(EVIDENCE_NOTE).alias("evidence")).alias("decision"),
     ))
-    return j.select("pilot_id", "decision", doc.alias("scorecard_json"))
+    return j.select(*c.decisions.columns, doc.alias("scorecard_json"))

@@ -1,8 +1,9 @@
-"""Lazy, shared building blocks of every job over one folder of tables.
+"""Shared building blocks of every job over one folder of tables.
 
 A ``Workspace`` wires the operators together once: raw layouts, header
-mappings, mapped raw lines, normalized lines and classified lines. Each
-property is a lazy DataFrame; nothing runs until a job writes or collects.
+mappings, mapped raw lines, normalized lines and classified lines. Two frames
+are computed at first use and kept for the job: the choices made per export
+(one small row each) and the classified lines. The rest is lazy.
 """
 
 from __future__ import annotations
@@ -25,18 +26,23 @@ BY_EXPORT = ["export_id"]
 
 
 class Workspace:
-    """Shared lazy frames for the tables under ``root``."""
+    """Shared frames for the tables under ``root``, of all exports or only of those
+    whose ``export_id`` is in ``exports``."""
 
-    def __init__(self, spark: SparkSession, root: str, pack_id: str = DEFAULT_PACK):
+    def __init__(self, spark: SparkSession, root: str, pack_id: str = DEFAULT_PACK, exports: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.pack_id = pack_id
+        self.exports = exports
         self.tables = Tables(spark, root)
 
     # Inputs -----------------------------------------------------------------
     @cached_property
     def layouts(self) -> dict[str, DataFrame]:
-        return self.tables.layouts()
+        layouts = self.tables.layouts()
+        if self.exports is None:
+            return layouts
+        return {name: df.join(self.exports.select("export_id"), "export_id", "left_semi") for name, df in layouts.items()}
 
     @cached_property
     def mappings(self) -> dict[str, HeaderMapping]:
@@ -54,7 +60,7 @@ class Workspace:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return export_profile(self.mapped)
+        return materialize(export_profile(self.mapped))
 
     @cached_property
     def normalized(self) -> DataFrame:

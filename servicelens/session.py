@@ -8,17 +8,19 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI-safe parsing is done with try_ functions,
 # adaptive execution re-plans joins and skewed partitions at runtime, and the
-# broadcast threshold bounds what a runtime broadcast may hold.
+# broadcast threshold bounds what a runtime broadcast may hold. Checkpointed
+# tables are deleted once nothing refers to them any more.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 # Heap for a session this module starts itself (local mode runs every task in
 # the driver JVM).
-LOCAL_DRIVER_MEMORY = "16g"
+LOCAL_DRIVER_MEMORY = "8g"
 
 
 def build_session(master: str = "local[*]", app_name: str = "servicelens", **conf: str) -> SparkSession:
