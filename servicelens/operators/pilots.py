@@ -99,16 +99,21 @@ def filter_cohort(tickets: DataFrame, compared: DataFrame) -> DataFrame:
     return j.filter(reduce(lambda a, b: a & b, conds)).drop(*COHORT_FILTERS)
 
 
-def cohort_aggregates(cohort: DataFrame, compared: DataFrame) -> DataFrame:
-    """One row per compared charter and period (empty cohorts included) with
-    every count the metrics need."""
+def metric_counts() -> list[Column]:
+    """Aggregates over ticket lines that hold every count the metrics need."""
     aggs = [F.count(F.lit(1)).alias("n"), F.count("mttr_hours").alias("valid_mttr"),
             F.percentile("mttr_hours", 0.5).alias("median"), F.percentile("mttr_hours", 0.9).alias("p90")]
     for metric, (col, kind) in RATE_METRICS.items():
         c = F.col(col)
         num = (~c.isin(CLOSED_STATUSES)) if kind == "open" else (c > 0) if kind == "positive" else c
         aggs += [F.count(c).alias(f"_d_{metric}"), F.count_if(num).alias(f"_n_{metric}")]
-    agg = cohort.groupBy("pilot_id", "period").agg(*aggs)
+    return aggs
+
+
+def cohort_aggregates(cohort: DataFrame, compared: DataFrame) -> DataFrame:
+    """One row per compared charter and period (empty cohorts included) with
+    every count the metrics need."""
+    agg = cohort.groupBy("pilot_id", "period").agg(*metric_counts())
     periods = compared.select("pilot_id", F.explode(F.array(*[F.lit(p) for p in PERIODS])).alias("period"))
     filled = periods.join(agg, ["pilot_id", "period"], "left")
     zero = {c: 0 for c in agg.columns if c.startswith("_") or c in ("n", "valid_mttr")}
@@ -159,15 +164,39 @@ def metric_change(metrics: DataFrame, compared: DataFrame) -> DataFrame:
     a = metrics.filter(F.col("period") == "follow_up").select(
         "pilot_id", "metric", F.col("value").alias("after"), F.col("status").alias("_as"))
     j = wanted.join(b, ["pilot_id", "metric"], "left").join(a, ["pilot_id", "metric"], "left")
+    return j.select("pilot_id", "metric", "before", "after", *change_columns())
+
+
+def change_columns() -> list[Column]:
+    """Status, absolute difference and signed improvement from ``before`` to ``after``,
+    whose own statuses are ``_bs`` and ``_as``."""
     both = (F.col("_bs") == "measured") & (F.col("_as") == "measured")
     sign = F.when(F.col("metric").isin(HIGHER_IS_BETTER), F.lit(1.0)).otherwise(F.lit(-1.0))
     status = (F.when(~F.coalesce(both, F.lit(False)), F.lit("not_measurable"))
               .when(F.col("before") == 0, F.lit("partially_measurable")).otherwise(F.lit("measured")))
     improvement = F.when(status == "measured", round_half_even(
         sign * (F.col("after") - F.col("before")) / F.abs(F.col("before")) * 100, 2))
-    return j.select("pilot_id", "metric", "before", "after", status.alias("status"),
-                    F.when(status != "not_measurable", round_half_even(F.col("after") - F.col("before"), 2))
-                    .alias("absolute"), improvement.alias("improvement_pct"))
+    absolute = F.when(status != "not_measurable", round_half_even(F.col("after") - F.col("before"), 2))
+    return [status.alias("status"), absolute.alias("absolute"), improvement.alias("improvement_pct")]
+
+
+def treatment_changes(tickets: DataFrame) -> DataFrame:
+    """Each pilot's treated tickets against its control tickets of the same time.
+
+    ``tickets`` has one row per ticket with ``pilot_id`` and ``treatment_group``.
+    A pilot without control tickets is not measurable.
+    """
+    grouped = tickets.withColumn("period", F.lower("treatment_group")).groupBy("pilot_id", "period").agg(*metric_counts())
+    metrics = outcome_metrics(grouped).filter("metric <> 'ticket_count'")
+    control = metrics.filter("period = 'control'").select(
+        "pilot_id", "metric", F.col("value").alias("before"), F.col("status").alias("_bs"), F.col("denominator").alias("_n"))
+    treated = metrics.filter("period <> 'control'").select(
+        "pilot_id", F.col("period").alias("treatment_group"), "metric", F.col("value").alias("after"), F.col("status").alias("_as"),
+        F.col("denominator").alias("group_n"))
+    status, _, improvement = change_columns()
+    return treated.join(control, ["pilot_id", "metric"], "left").select(
+        "pilot_id", "treatment_group", "metric", F.col("after").alias("group_value"), F.col("before").alias("control_value"),
+        "group_n", F.coalesce("_n", F.lit(0)).alias("control_n"), status, improvement)
 
 
 def id_overlap(cohort: DataFrame, compared: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from servicelens.operators import quality as Q
 from servicelens.operators import summaries as S
 from servicelens.plans import analysis as A
 from servicelens.plans.lines import rule_pack_fingerprint
+from servicelens.plans.pilots import EVIDENCE_NOTE, Comparison
 from servicelens.plans.workspace import BY_EXPORT, Workspace
 from servicelens.session import scratch_path
 
@@ -83,6 +84,44 @@ def export_result_tables(spark: SparkSession, root: str) -> DataFrame:
     return write_result_tables(spark, root, scratch_path(spark, "results"))
 
 
+def scorecard_rows(c: Comparison) -> DataFrame:
+    """One row per compared pilot and metric: values, change, sample sizes and decision."""
+    n = lambda period, name: c.metrics.filter(F.col("period") == period).select("pilot_id", "metric", F.col("denominator").alias(name))
+    key = ["pilot_id", "metric"]
+    rows = c.changes.join(n("baseline", "baseline_n"), key, "left").join(n("follow_up", "follow_up_n"), key, "left")
+    rows = rows.join(c.charters.select("pilot_id", "primary_metric"), "pilot_id").join(
+        c.decisions.select("pilot_id", "comparability", "decision"), "pilot_id")
+    return rows.select(
+        *key, (F.col("metric") == F.col("primary_metric")).alias("is_primary"), F.col("before").alias("baseline_value"),
+        F.col("after").alias("follow_up_value"), "status", F.col("absolute").alias("absolute_change"), "improvement_pct",
+        F.coalesce("baseline_n", F.lit(0)).alias("baseline_n"), F.coalesce("follow_up_n", F.lit(0)).alias("follow_up_n"),
+        "comparability", "decision")
+
+
+def write_comparison_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the pilot comparison and the rollout plan as datasets for review;
+    returns the scorecard.
+
+    Decisions carry their reasons and the note that changes are associations."""
+    ws = Workspace(spark, root)
+    c, facts = Comparison(ws), A.export_facts(ws)
+    reasons = c.comparability.select("pilot_id", "blockers", "warnings")
+    tables = {
+        "scorecard": scorecard_rows(c),
+        "decisions": c.decisions.join(reasons, "pilot_id").withColumn("evidence", F.lit(EVIDENCE_NOTE)),
+        "guardrails": c.guardrails,
+        "roles": FD.role_matrix(facts).withColumn("verified", F.lit("")),
+        "phase_scope": FD.phase_scope(facts),
+    }
+    for name, table in tables.items():
+        safe_table(table, False).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/scorecard")
+
+
+def export_comparison_tables(spark: SparkSession, root: str) -> DataFrame:
+    return write_comparison_tables(spark, root, scratch_path(spark, "comparison"))
+
+
 def analyze(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """The whole single-export analysis for every export: writes every result
     table and the run metadata, and returns one headline row per export."""

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicelens.operators import current as C
 from servicelens.operators import history as HI
 from servicelens.operators import pilots as P
 from servicelens.plans.workspace import Workspace
@@ -131,6 +132,15 @@ def guardrail_results(spark: SparkSession, root: str) -> DataFrame:
     return _cmp(spark, root).guardrails
 
 
+def compare_treatment_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of treated and control tickets of each pilot, at the latest
+    snapshot of every ticket; needs no charter."""
+    ws = Workspace(spark, root)
+    marked = ws.normalized.filter("source_table = 'ticket_rows' and pilot_id is not null and treatment_group is not null")
+    payload = ["treatment_group", "status", "mttr_hours", *[column for column, _ in P.RATE_METRICS.values() if column != "status"]]
+    return P.treatment_changes(C.latest_snapshots(C.snapshot_rows(marked, ws.tables.exports), payload, ("desk_id", "pilot_id", "ticket_id")))
+
+
 def working_copy(spark: SparkSession, history: DataFrame) -> str:
     """Copy the history under the checkpoint folder; returns the copy's path."""
     path = scratch_path(spark, "history")
