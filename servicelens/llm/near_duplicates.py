@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from servicelens.llm.components import components
 from servicelens.llm.files import stored
-from servicelens.llm.textscan import chunks, find_words, mix, windows
+from servicelens.llm.textscan import DENSE_CHUNK_BYTES, chunks, find_words, mix, windows
 
 SHINGLE = 5
 BANDS, ROWS = 30, 5
@@ -169,7 +169,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in chunks(batch["text"]):
+            for first, last, data, offsets in chunks(batch["text"], DENSE_CHUNK_BYTES):
                 hashes, bounds = shingles(data, offsets)
                 signs = signatures(hashes, bounds)
                 filled = np.flatnonzero(np.diff(bounds) > 0)
@@ -194,7 +194,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in chunks(batch["text"]):
+            for first, last, data, offsets in chunks(batch["text"], DENSE_CHUNK_BYTES):
                 hashes, bounds = shingles(data, offsets)
                 raw = [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch["node"].slice(first, last - first), pa.array(raw, pa.binary())], names=["node", "shingles"])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from servicelens.llm.files import stored
 from servicelens.llm.suffix_array import suffix_array
-from servicelens.llm.textscan import chunks, mix, span_hashes
+from servicelens.llm.textscan import DENSE_CHUNK_BYTES, chunks, mix, span_hashes
 
 LENGTH = 200
 ANCHOR = 32  # bytes hashed at an anchor
@@ -89,7 +89,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per anchor: hash, hash of the surroundings, text, first string, place and extent."""
     for batch in batches:
         nodes = batch["node"].to_numpy()
-        for row, _, data, offsets in chunks(batch["text"]):
+        for row, _, data, offsets in chunks(batch["text"], DENSE_CHUNK_BYTES):
             places, first, last = anchors(data, offsets)
             rows = np.searchsorted(offsets, first, "right") - 1
             around = mix(span_hashes(data, first, last + LENGTH) ^ mix((places - first).astype(np.uint64)))

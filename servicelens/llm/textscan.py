@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 # Text bytes handled at once: bounds the memory of the arrays derived from them.
 CHUNK_BYTES = 2 << 20
+# The same for scans that hold dozens of numbers per byte.
+DENSE_CHUNK_BYTES = 512 << 10
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
