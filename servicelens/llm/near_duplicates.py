@@ -227,9 +227,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 def keep_one(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row of each class of near duplicates: the first in the table's order.
 
-    Rows are told apart by their place, so repeated and null ids do no harm;
-    ``documents`` must be a stored table, whose order is the same at each read.
+    Rows are told apart by their place, so repeated and null ids do no harm. The
+    places are stored with the rows: Spark numbers a table anew at each read, and
+    differently once it has gained or lost an executor.
     """
-    placed = documents.withColumn("_place", F.monotonically_increasing_id())
+    placed = stored(documents.withColumn("_place", F.monotonically_increasing_id()), "placed-documents")
     found = near_duplicates(placed.select(F.col("_place").alias("doc_id"), "text"), threshold)
     return placed.join(found.filter("doc_id = class_id").select(F.col("doc_id").alias("_place")), "_place", "left_semi").drop("_place")

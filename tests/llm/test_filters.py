@@ -100,3 +100,19 @@ def test_near_duplicates_match_brute_force(spark, odd_documents):
     kept = near_duplicates.keep_one(documents.coalesce(1).orderBy("doc_id"))
     assert kept.count() == got.select("class_id").distinct().count()
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_kept_documents_survive_a_new_split_of_the_files(spark, tmp_path):
+    """Spark deals files out by the cores it has, which may change between two jobs."""
+    texts = [" ".join(prose(40)) for _ in range(300)]
+    rows = [(i, t) for i, t in enumerate(texts + texts[:50])]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{tmp_path}/documents")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "1k")
+        kept = near_duplicates.keep_one(spark.read.parquet(f"{tmp_path}/documents"))
+        spark.conf.set(setting, "1g")
+        assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    finally:
+        spark.conf.set(setting, before)
