@@ -3,7 +3,7 @@
 Spaced seeds hash the words at fixed places of a short window and skip the
 others, so a hit survives a substitution at a skipped place. Seeds of texts and
 of benchmark items are joined, and each hit is verified: the two word sequences
-are laid over each other and the best stretch around the hit is measured.
+are laid over each other and the best stretch that is long enough is measured.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from servicelens.llm.files import stored
 from servicelens.llm.textscan import chunks, find_words, mix
 
-# Places of a window that count (1) or are skipped (0).
-MASKS = ("1101011", "1110011", "1011101")
+# Places of a window that count (1) or are skipped (0). The short one finds what
+# the others miss: changes that are close together or at the end of a short item.
+MASKS = ("1101011", "1110011", "1011101", "10111")
 # Size of the filter that lets texts' seeds pass to the join, whatever the
 # benchmark's size: 2**FILTER_BITS flags.
 FILTER_BITS = 23
 MISMATCH = 3
+SHORTEST_ITEM = 7  # words
 
 
 def _seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,26 +71,40 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     return np.packbits(flags, bitorder="little")
 
 
-def best_stretch(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Best stretch with the item laid ``shift`` words into the text: first word in the text, length, equal words."""
+def best_stretch(text: np.ndarray, item: np.ndarray, shift: int, min_equal: int) -> tuple[int, int, int]:
+    """Best stretch with the item laid ``shift`` words into the text: first word in the text, length, equal words.
+
+    Of all stretches with ``min_equal`` (1 or more) equal words, three or more
+    to each changed one, it gains most; the length is 0 if there is none.
+    """
     first, last = max(0, shift), min(len(text), shift + len(item))
     if last <= first:
         return first, 0, 0
     same = text[first:last] == item[first - shift:last - shift]
     sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -MISMATCH))])
-    gains = sums - np.minimum.accumulate(sums)
-    end = int(gains.argmax())
-    start = int(np.flatnonzero(sums[:end + 1] == sums[:end + 1].min())[-1])
+    equal = np.concatenate([[0], np.cumsum(same)])
+    # For each end, the latest start that leaves enough equal words.
+    latest = np.searchsorted(equal, equal - min_equal, "right") - 1
+    ends = np.flatnonzero(latest >= 0)
+    if not len(ends):
+        return first, 0, 0
+    gains = sums[ends] - np.minimum.accumulate(sums)[latest[ends]]
+    best = int(gains.argmax())
+    if gains[best] < 0:
+        return first, 0, 0
+    end = int(ends[best])
+    before = sums[:latest[end] + 1]
+    start = int(np.flatnonzero(before == before.min())[-1])
     return first + start, end - start, int(same[start:end].sum())
 
 
 def leaking_texts(documents: DataFrame, benchmark: DataFrame, min_words: int = 10) -> DataFrame:
     """Benchmark items found in texts: hashes ``key`` and ``item`` of the two, and the best stretch.
 
-    A stretch counts if it has ``min_words`` equal words, or the whole item if
-    that is shorter, and its changed words are outweighed by three equal ones
-    each. One row per distinct text and item; copies of a text are searched once. Null and empty texts, and items shorter than a
-    window of 7 words, match nothing.
+    A stretch counts if it has ``min_words`` equal words, or all but one of the
+    item's if that is less, and three or more equal words to each changed one.
+    One row per distinct text and item; copies of a text are searched once. Null
+    and empty texts, and items of fewer than ``SHORTEST_ITEM`` words, match nothing.
     """
     spark = documents.sparkSession
     items = stored(benchmark.filter("text is not null").select(F.xxhash64("text").alias("item"), "text").dropDuplicates(["item"]), "benchmark")
@@ -97,7 +113,7 @@ def leaking_texts(documents: DataFrame, benchmark: DataFrame, min_words: int = 1
     hits = seed_table(texts, "key", seed_filter(item_seeds)).join(item_seeds, "seed")
     hits = stored(hits.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
 
-    @F.arrow_udf("first_word int, n_words int, n_equal int, item_words int")
+    @F.arrow_udf("first_word int, n_words int, n_equal int")
     def verify(text: pa.Array, item: pa.Array, shift: pa.Array) -> pa.Array:
         found = []
         words_of = lambda value: find_words(np.frombuffer(value.encode(), np.uint8), np.array([0, len(value.encode())]), lower=True).hashes
@@ -109,15 +125,16 @@ def leaking_texts(documents: DataFrame, benchmark: DataFrame, min_words: int = 1
                 last, words = a, words_of(a)
             if b not in known:
                 known[b] = words_of(b)
-            found.append((*best_stretch(words, known[b], s), len(known[b])))
-        columns = np.array(found, np.int32).reshape(-1, 4).T
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=["first_word", "n_words", "n_equal", "item_words"])
+            size = len(known[b])
+            found.append(best_stretch(words, known[b], s, min(min_words, size - 1)) if size >= SHORTEST_ITEM else (0, 0, 0))
+        columns = np.array(found, np.int32).reshape(-1, 3).T
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=["first_word", "n_words", "n_equal"])
 
     wanted = texts.join(hits.select("key").distinct(), "key", "left_semi")
     one = wanted.groupBy("key").agg(F.first("text").alias("text"))
     checked = one.join(hits, "key").join(items.withColumnRenamed("text", "item_text"), "item")
     checked = checked.select("key", "item", verify("text", "item_text", "shift").alias("v")).select("key", "item", "v.*")
-    checked = checked.filter(F.col("n_equal") >= F.least(F.lit(min_words), F.col("item_words")))
+    checked = checked.filter("n_words > 0")
     return stored(checked.groupBy("key", "item").agg(F.max(F.struct("n_equal", "n_words", "first_word")).alias("b")), "verified-leaks")
 
 

@@ -71,6 +71,30 @@ def test_leaks_with_changed_words(spark, odd_documents):
     assert decontamination.find_leaks(documents, items.limit(0)).count() == 0
 
 
+def test_leaks_with_several_changed_words(spark):
+    """Made-up items of 7 to 27 words, with a word changed at each of the given places."""
+    cases = [(15, (9, 12)), (15, (3, 7, 11)), (13, (3, 6, 9)), (20, (4, 8, 12, 15)), (27, (5, 9, 13, 17, 21)), (10, (4,)), (7, (6,)), (7, (0,))]
+    too_far = [(15, (2, 4, 6, 8, 10, 12)), (10, (3, 6)), (6, ())]
+    items, texts = [], []
+    for i, (size, places) in enumerate(cases + too_far):
+        item = prose(size)
+        items.append((i, " ".join(item)))
+        texts.append((i, " ".join(prose(30) + ["changed" if k in places else w for k, w in enumerate(item)] + prose(30))))
+    got = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(i, i) for i in range(len(cases))]
+
+
+def test_best_stretch_matches_brute_force():
+    rng = np.random.default_rng(3)
+    for _ in range(400):
+        same = rng.random(rng.integers(7, 30)) < 0.75
+        item = np.arange(len(same))
+        gains = {(a, b): same[a:b].sum() - 3 * (~same[a:b]).sum() for b in range(len(same) + 1) for a in range(b) if same[a:b].sum() >= 10}
+        most = max(gains.values(), default=-1)
+        first, size, equal = decontamination.best_stretch(np.where(same, item, -1), item, 0, 10)
+        assert size == 0 if most < 0 else gains[first, first + size] == most and equal == same[first:first + size].sum()
+
+
 def shingle_set(text):
     words = (text or "").split()
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
