@@ -67,7 +67,7 @@ def best_split(name: str, scores: dict[str, float], unknown: float) -> list[str]
 
 
 def split_hosts(hosts: DataFrame, counts: DataFrame, known: Sequence[str] = UNWANTED) -> DataFrame:
-    """Words of each distinct ``host``: ``host, words``.
+    """Words of each distinct ``host``: ``host, words``; no words for names without letters a-z.
 
     Every piece of a name that is a counted word comes from a join, so the
     dictionary is never sent whole to a task. ``known`` words count as common.
@@ -88,18 +88,19 @@ def split_hosts(hosts: DataFrame, counts: DataFrame, known: Sequence[str] = UNWA
 
     words = names.join(found, "name", "left").select("name", split("name", "scores").alias("words"))
     joined = parts.join(words, "name").groupBy("host").agg(F.sort_array(F.collect_list(F.struct("part", "words"))).alias("all"))
-    return joined.select("host", F.flatten(F.col("all.words")).alias("words"))
+    wordless = hosts.filter(~F.col("host").rlike("[a-z]")).select("host", F.array().cast("array<string>").alias("words"))
+    return joined.select("host", F.flatten(F.col("all.words")).alias("words")).unionByName(wordless)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], known: Sequence[str] = UNWANTED) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every page.
 
     A fitting rule decides; otherwise the page is blocked where naive Bayes
-    finds its words more probable among unwanted hosts. URLs without words are
-    allowed. Repeated rows are judged alike, null ids stay null.
+    finds the words of host and path more probable among unwanted hosts. URLs
+    without words are allowed. Repeated rows are judged alike, null ids stay null.
     """
     urls = with_parts(pages).withColumn("shape", F.regexp_replace(F.lower("path"), "[0-9]+", "0"))
-    hosts = stored(split_hosts(urls.select("host").distinct(), word_counts(pages, "html"), known)
+    hosts = stored(split_hosts(urls.filter("host != ''").select("host").distinct(), word_counts(pages, "html"), known)
                    .withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, known)))), "host-words")
     shapes = urls.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("urls"))
     tokens = lambda column: F.regexp_extract_all(column, F.lit("[a-z]{2,}"), F.lit(0))
@@ -123,4 +124,4 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], known: Sequen
     score = prior + F.coalesce("by_host", F.lit(0.0)) + F.coalesce("by_path", F.lit(0.0))
     rule, outcome = matching_rule(F.col("host"), F.col("path"), rules)
     return out.select("page_id", "host", "path", rule.alias("rule"),
-                      F.coalesce(outcome, F.when(F.col("by_host").isNotNull() & (score > 0), "block").otherwise("allow")).alias("verdict"), score.alias("score"))
+                      F.coalesce(outcome, F.when(F.coalesce("by_host", "by_path").isNotNull() & (score > 0), "block").otherwise("allow")).alias("verdict"), score.alias("score"))

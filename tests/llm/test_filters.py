@@ -51,6 +51,15 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_hosts_without_letters_are_judged_by_their_path(spark):
+    text = " ".join(["green garden", "casino", "winner"] * 30)
+    urls = [f"http://casinowinner{i}.net/jackpot/{i}" for i in range(9)] + [f"http://greengarden{i}.net/roses/{i}" for i in range(9)]
+    urls += ["http://192.0.2.7/jackpot/1", "http://192.0.2.7/roses/1", "http://казино/jackpot", "http://192.0.2.8/", None]
+    pages = spark.createDataFrame([(i, u, text) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = [r.verdict for r in url_filter.judge_urls(pages, ()).orderBy("page_id").collect()]
+    assert got == ["block"] * 9 + ["allow"] * 9 + ["block", "allow", "block", "allow", "allow"]
+
+
 def test_best_split():
     scores = {w: -3.0 for w in ("spam", "farm", "far", "ms", "pam")}
     assert url_filter.best_split("spamfarm", scores, -20.0) == ["spam", "farm"]
