@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicelens.llm import decontamination, id_store, language_model, near_duplicates, packing, prefix_tokens, quality_rules, repeats, url_filter, warc
+from servicelens.llm import decontamination, exact_copies, id_store, language_model, near_duplicates, packing, prefix_tokens, quality_rules, repeats, url_filter, warc
 
 # Explicit verdicts: host and start of the path; subdomains are included.
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
@@ -76,3 +76,8 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     return repeats.removal_report(_table(spark, root, "documents"))
+
+
+def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the one that stays of all with the same text but for white space."""
+    return exact_copies.find_copies(_table(spark, root, "documents"))
