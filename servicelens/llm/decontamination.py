@@ -8,14 +8,15 @@ are laid over each other and the best stretch that is long enough is measured.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.llm.files import stored
+from servicelens.llm.files import free_name, stored
+from servicelens.llm.flag_sets import build_flags, may_hold
 from servicelens.llm.textscan import chunks, find_words, mix
 
 # Places of a window that count (1) or are skipped (0). The short one finds what
@@ -25,17 +26,18 @@ MASKS = ("1101011", "1110011", "1011101", "10111")
 # benchmark's size: 2**FILTER_BITS flags.
 FILTER_BITS = 23
 MISMATCH = 3
-SHORTEST_ITEM = 7  # words
+# Words of an item from which on some may be changed; shorter ones must occur word for word.
+SHORTEST_CHANGED = 7
 
 
-def _seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _seeds(data: np.ndarray, offsets: np.ndarray, masks: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seed hash, text and first word (counted in the text) of every masked window."""
     words = find_words(data, offsets, lower=True)
     rows, found = words.rows, []
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         count = max(0, len(rows) - len(mask) + 1)
         first = np.flatnonzero(rows[:count] == rows[len(mask) - 1:])
-        total = np.full(len(first), number + 1, np.uint64)
+        total = np.full(len(first), int("1" + mask, 2), np.uint64)
         for place, used in enumerate(mask):
             if used == "1":
                 total = mix(total * np.uint64(0x9E3779B97F4A7C15) + words.hashes[first + place])
@@ -43,17 +45,16 @@ def _seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def seed_table(texts: DataFrame, key: str, allowed: np.ndarray | None = None) -> DataFrame:
+def seed_table(texts: DataFrame, key: str, masks: Sequence[str], allowed: np.ndarray | None = None) -> DataFrame:
     """``seed, key, at`` for each masked window of ``text``, where the filter allows it."""
     sent = texts.sparkSession.sparkContext.broadcast(allowed) if allowed is not None else None
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in chunks(batch["text"]):
-                seeds, rows, at = _seeds(data, offsets)
+                seeds, rows, at = _seeds(data, offsets, masks)
                 if sent is not None:
-                    slot = seeds >> np.uint64(64 - FILTER_BITS)
-                    passing = sent.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
+                    passing = may_hold(sent.value, seeds)
                     seeds, rows, at = seeds[passing], rows[passing], at[passing]
                 yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), batch[key].take(pa.array(rows + first)), pa.array(at.astype(np.int32))],
                                                  names=["seed", key, "at"])
@@ -61,16 +62,6 @@ def seed_table(texts: DataFrame, key: str, allowed: np.ndarray | None = None) ->
     return texts.select(key, "text").mapInArrow(scan, f"seed long, {key} long, at int")
 
 
-def seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A fixed-size set of flags that holds every seed of the benchmark."""
-    slots = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot"))
-    parts = slots.groupBy(F.shiftright("slot", 12).alias("part")).agg(F.collect_set(F.col("slot").bitwiseAND(4095).cast("int")).alias("slots"))
-    flags = np.zeros(1 << FILTER_BITS, np.uint8)
-    for row in parts.toLocalIterator():
-        flags[(row.part << 12) + np.array(row.slots)] = 1
-    return np.packbits(flags, bitorder="little")
-
-
 def best_stretch(text: np.ndarray, item: np.ndarray, shift: int, min_equal: int) -> tuple[int, int, int]:
     """Best stretch with the item laid ``shift`` words into the text: first word in the text, length, equal words.
 
@@ -103,15 +94,25 @@ def leaking_texts(documents: DataFrame, benchmark: DataFrame, min_words: int = 1
 
     A stretch counts if it has ``min_words`` equal words, or all but one of the
     item's if that is less, and three or more equal words to each changed one.
-    One row per distinct text and item; copies of a text are searched once. Null
-    and empty texts, and items of fewer than ``SHORTEST_ITEM`` words, match nothing.
+    An item of fewer than ``SHORTEST_CHANGED`` words counts if all its words occur
+    in a row. One row per distinct text and item; copies of a text are searched
+    once. Null texts and texts without words match nothing.
     """
     spark = documents.sparkSession
-    items = stored(benchmark.filter("text is not null").select(F.xxhash64("text").alias("item"), "text").dropDuplicates(["item"]), "benchmark")
-    item_seeds = stored(seed_table(items, "item").withColumnRenamed("at", "item_at"), "benchmark-seeds")
+    items = benchmark.filter("text is not null").select(F.xxhash64("text").alias("item"), "text").dropDuplicates(["item"])
+    items = stored(items.withColumn("size", F.regexp_count("text", F.lit(r"[^ \t-\r]+"))), "benchmark")
+    item_seeds = seed_table(items.filter(F.col("size") >= SHORTEST_CHANGED), "item", MASKS)
+    # A short item is one seed: all its words.
+    short = {"1" * r.size: r.size for r in items.filter(F.col("size").between(1, SHORTEST_CHANGED - 1)).select("size").distinct().collect()}
+    for mask, size in short.items():
+        item_seeds = item_seeds.unionByName(seed_table(items.filter(F.col("size") == size), "item", [mask]))
+    item_seeds = stored(item_seeds.withColumnRenamed("at", "item_at").join(items.select("item", "size"), "item"), "benchmark-seeds")
     texts = documents.filter("text is not null").select("text", F.xxhash64("text").alias("key"))
-    hits = seed_table(texts, "key", seed_filter(item_seeds)).join(item_seeds, "seed")
-    hits = stored(hits.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
+    hits = seed_table(texts, "key", [*MASKS, *short], build_flags(item_seeds, "seed", FILTER_BITS)).join(item_seeds, "seed")
+    # Where a short item occurs is all the same, so one place of it is enough.
+    shift = F.col("at") - F.col("item_at")
+    hits = hits.groupBy("key", "item", F.when(F.col("size") >= SHORTEST_CHANGED, shift).alias("_shift")).agg(F.max(shift).alias("shift"))
+    hits = stored(hits.drop("_shift"), "seed-hits")
 
     @F.arrow_udf("first_word int, n_words int, n_equal int")
     def verify(text: pa.Array, item: pa.Array, shift: pa.Array) -> pa.Array:
@@ -126,7 +127,7 @@ def leaking_texts(documents: DataFrame, benchmark: DataFrame, min_words: int = 1
             if b not in known:
                 known[b] = words_of(b)
             size = len(known[b])
-            found.append(best_stretch(words, known[b], s, min(min_words, size - 1)) if size >= SHORTEST_ITEM else (0, 0, 0))
+            found.append(best_stretch(words, known[b], s, min(min_words, size - 1) if size >= SHORTEST_CHANGED else size))
         columns = np.array(found, np.int32).reshape(-1, 3).T
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=["first_word", "n_words", "n_equal"])
 
@@ -148,5 +149,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10)
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10) -> DataFrame:
     """The documents that hold no benchmark item; null texts stay."""
-    found = leaking_texts(documents, benchmark, min_words).select(F.col("key").alias("_key")).distinct()
-    return documents.withColumn("_key", F.xxhash64("text")).join(found, "_key", "left_anti").drop("_key")
+    key = free_name(documents, "key")
+    found = leaking_texts(documents, benchmark, min_words).select(F.col("key").alias(key)).distinct()
+    return documents.withColumn(key, F.xxhash64("text")).join(found, key, "left_anti").select(documents.columns)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from servicelens.llm.files import stored
+from servicelens.llm.files import free_name, stored
 
 # Frequent digests that a task and the broadcast may hold.
 COUNTERS = 10_000
@@ -76,6 +76,7 @@ def find_copies(documents: DataFrame, key: str = "doc_id", counters: int = COUNT
 
 def without_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """One row of each group of equal texts, the first in the table's order, with all its columns."""
-    placed = stored(documents.withColumn("_place", F.monotonically_increasing_id()), "placed-documents")
-    copies = find_copies(placed, "_place", counters).filter("not kept").select("_place")
-    return placed.join(copies, "_place", "left_anti").drop("_place")
+    place = free_name(documents, "place")
+    placed = stored(documents.withColumn(place, F.monotonically_increasing_id()), "placed-documents")
+    copies = find_copies(placed, place, counters).filter("not kept").select(place)
+    return placed.join(copies, place, "left_anti").select(documents.columns)

@@ -46,7 +46,7 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text counts and verdict of every document, by rules learned from the labels."""
-    documents = _table(spark, root, "documents")
+    documents = _table(spark, root, "documents").select("doc_id", "text")
     judged = quality_rules.judge(documents, quality_rules.learn_rules(documents, _table(spark, root, "labels")))
     return judged.select("doc_id", *[f"quality_counts.{c}" for c in quality_rules.COUNTS[:5]], "base_failed", "kept")
 

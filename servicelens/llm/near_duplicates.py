@@ -20,15 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.llm.components import components
-from servicelens.llm.files import stored
+from servicelens.llm.files import free_name, stored
+from servicelens.llm.flag_sets import build_flags, may_hold
 from servicelens.llm.textscan import DENSE_CHUNK_BYTES, chunks, find_words, mix, windows
 
 SHINGLE = 5
 BANDS, ROWS = 30, 5
 STEP = 25  # MinHash values read at a time
 TOLERANCE = 1e-6
-# Texts per block: two blocks are compared by one task.
-BLOCK = 400
+# Texts, and shingles of all of them, per block: two blocks are compared at once.
+BLOCK, BLOCK_SHINGLES = 400, 400_000
+# Flags of the set that tells which rows to shingle again (16 MB).
+FILTER_BITS = 27
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32)
 
 
@@ -189,19 +192,24 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     banded = texts.select("node", F.posexplode("bands").alias("band", "value"))
     buckets = banded.groupBy("band", "value").agg(F.min("node").alias("low"), F.count(F.lit(1)).alias("size")).filter("size > 1")
     groups = stored(components(banded.join(buckets, ["band", "value"]).select(F.col("node").alias("a"), F.col("low").alias("b"))), "candidate-groups")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
+    # Only the first row of each text that has a candidate is shingled again.
+    first_rows = texts.join(groups.select("node"), "node", "left_semi").select(F.xxhash64("text_id").alias("row"))
+    wanted = documents.sparkSession.sparkContext.broadcast(build_flags(first_rows, "row", FILTER_BITS))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch["row"].to_numpy().view(np.uint64))))
             for first, last, data, offsets in chunks(batch["text"], DENSE_CHUNK_BYTES):
                 hashes, bounds = shingles(data, offsets)
                 raw = [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch["node"].slice(first, last - first), pa.array(raw, pa.binary())], names=["node", "shingles"])
 
-    chosen = keyed.join(texts.select("node", F.col("text_id").alias("_first")), "node").filter(F.col("doc_id").eqNullSafe(F.col("_first")))
-    chosen = chosen.join(groups.select("node"), "node", "left_semi").select("node", "text").mapInArrow(sets, "node long, shingles binary")
-    chosen = stored(chosen.dropDuplicates(["node"]), "shingle-sets")
+    chosen = keyed.select(F.xxhash64("doc_id").alias("row"), "node", "text").mapInArrow(sets, "node long, shingles binary")
+    chosen = stored(chosen.join(groups.select("node"), "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+    sized = groups.join(chosen.select("node", (F.octet_length("shingles") / 8).alias("size")), "node")
+    blocks = sized.groupBy("component").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # A text goes to every pair of blocks that its own block is part of.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = members.join(chosen, "node").withColumn("other", other).select(
@@ -231,6 +239,7 @@ def keep_one(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     places are stored with the rows: Spark numbers a table anew at each read, and
     differently once it has gained or lost an executor.
     """
-    placed = stored(documents.withColumn("_place", F.monotonically_increasing_id()), "placed-documents")
-    found = near_duplicates(placed.select(F.col("_place").alias("doc_id"), "text"), threshold)
-    return placed.join(found.filter("doc_id = class_id").select(F.col("doc_id").alias("_place")), "_place", "left_semi").drop("_place")
+    place = free_name(documents, "place")
+    placed = stored(documents.withColumn(place, F.monotonically_increasing_id()), "placed-documents")
+    found = near_duplicates(placed.select(F.col(place).alias("doc_id"), "text"), threshold)
+    return placed.join(found.filter("doc_id = class_id").select(F.col("doc_id").alias(place)), place, "left_semi").select(documents.columns)

@@ -14,7 +14,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,14 +83,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     groups = max(1, math.ceil(pieces.count() / GROUP_PIECES))
     own = pieces.columns
 
-    def fill(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", *[c for c in own if c != "length"]], ascending=False, ignore_index=True)
+    def fill(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        group = group.select(own).sort_by([("length", "descending"), *((c, "descending") for c in own if c != "length")])
         bins, offsets = place(group["length"].to_numpy(), capacity)
-        return group[own].assign(sequence_id=(key[0] << 40) + bins, offset=offsets)
+        return group.append_column("sequence_id", pa.array((key[0].as_py() << 40) + bins)).append_column("offset", pa.array(offsets))
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*own), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(fill, schema)
+    return dealt.groupBy("_group").applyInArrow(fill, schema)
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from servicelens.llm.files import free_name
 from servicelens.llm.textscan import chunks, find_words, mix, span_hashes, windows
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_lines"]
@@ -173,12 +174,20 @@ def verdict(counts: Column, rules: list[Rule]) -> Column:
     return F.lit(True) if out is None else out.otherwise(True)
 
 
-def judge(documents: DataFrame, rules: list[Rule], counts: str = "quality_counts") -> DataFrame:
-    """Add the counts, ``base_failed`` (short or repetitive) and ``kept`` to every row.
+def judge(documents: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Add ``quality_counts``, ``base_failed`` (short or repetitive) and ``kept`` to every row.
 
-    Null and empty texts have no words and fail.
+    Null and empty texts have no words and fail. The documents' own columns stay
+    as they are: where one has a name of these, the new one gets an underscore.
     """
+    counts, failed, kept = (free_name(documents, x) for x in ("quality_counts", "base_failed", "kept"))
     c = F.col(counts)
-    failed = (c["n_words"] < 50) | (100 * c["n_repeat_words"] > 50 * c["n_words"])
-    out = documents.withColumn(counts, text_counts("text")).withColumn("base_failed", failed)
-    return out.withColumn("kept", ~F.col("base_failed") & verdict(c, rules))
+    out = documents.select("*", text_counts("text").alias(counts))
+    out = out.select("*", ((c["n_words"] < 50) | (100 * c["n_repeat_words"] > 50 * c["n_words"])).alias(failed))
+    return out.select("*", (~F.col(failed) & verdict(c, rules)).alias(kept))
+
+
+def keep_good(documents: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The documents that ``judge`` keeps, with their own columns."""
+    judged = judge(documents, rules)
+    return judged.filter(judged.columns[-1]).select(documents.columns)

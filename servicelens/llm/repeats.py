@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.llm.files import stored
+from servicelens.llm.files import free_name, stored
 from servicelens.llm.suffix_array import suffix_array
 from servicelens.llm.textscan import DENSE_CHUNK_BYTES, chunks, mix, span_hashes
 
@@ -219,11 +219,12 @@ def _rest(text: str | None, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*parts, raw[done:]])
 
 
-def with_spans(documents: DataFrame) -> DataFrame:
-    """Every row with the column ``_spans`` of its repeated byte spans, null if it has none."""
-    marked = documents.withColumn("_node", F.xxhash64("text"))
+def with_spans(documents: DataFrame) -> tuple[DataFrame, str]:
+    """Every row with its repeated byte spans, null if it has none, and the name of their column."""
+    node, spans = free_name(documents, "node"), free_name(documents, "spans")
     texts = documents.filter("text is not null").select(F.xxhash64("text").alias("node"), "text")
-    return marked.join(repeated_spans(texts).select(F.col("node").alias("_node"), F.col("spans").alias("_spans")), "_node", "left").drop("_node")
+    found = repeated_spans(texts).select(F.col("node").alias(node), F.col("spans").alias(spans))
+    return documents.withColumn(node, F.xxhash64("text")).join(found, node, "left").select(*documents.columns, spans), spans
 
 
 def removal_report(documents: DataFrame) -> DataFrame:
@@ -238,7 +239,8 @@ def removal_report(documents: DataFrame) -> DataFrame:
             rows.append((len(rest) + removed, removed, len(joined), hashlib.sha256(rest).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return with_spans(documents).select("doc_id", report("text", "_spans").alias("r")).select("doc_id", "r.*")
+    marked, spans = with_spans(documents.select("doc_id", "text"))
+    return marked.select("doc_id", report("text", spans).alias("r")).select("doc_id", "r.*")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -251,4 +253,5 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     def rest(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else _rest(t, _joined(s)).decode("utf-8", "ignore") for t, s in zip(text, spans)], dtype=object)
 
-    return with_spans(documents).withColumn("text", rest("text", "_spans")).drop("_spans")
+    marked, spans = with_spans(documents)
+    return marked.withColumn("text", rest("text", spans)).select(documents.columns)

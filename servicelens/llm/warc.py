@@ -134,6 +134,8 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, folder: str | N
     keyed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).select(
         "*", F.unhex(F.sha1(F.encode("html", "UTF-8"))).alias("digest"),
         F.struct(F.col("page_id").isNull().alias("none"), F.col("page_id").alias("id"), F.monotonically_increasing_id().alias("row")).alias("rank"))
+    # Rows are numbered anew whenever they are read, so both sides below start from one copy.
+    keyed = stored(keyed, "numbered-pages")
     first = (keyed.filter(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
              .agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
     marked = keyed.join(first, "digest", "left").select(

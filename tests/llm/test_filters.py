@@ -35,6 +35,11 @@ def test_judging_documents(spark, odd_documents):
     counts = judged[6].quality_counts
     assert (counts.n_words, counts.n_lines, counts.n_dup_lines) == (6, 2, 0)
     assert quality_rules.learn_rules(documents, labels.limit(0)) == []
+    own = documents.selectExpr("*", "'mine' AS kept", "7 AS Base_Failed")
+    rules = quality_rules.learn_rules(documents, labels)
+    kept = quality_rules.keep_good(own, rules)
+    assert kept.columns == own.columns and {(r.kept, r.Base_Failed) for r in kept.collect()} == {("mine", 7)}
+    assert kept.count() == quality_rules.judge(documents, rules).filter("kept").count() == 60
 
 
 def test_url_verdicts(spark):
@@ -82,8 +87,8 @@ def test_leaks_with_changed_words(spark, odd_documents):
 
 def test_leaks_with_several_changed_words(spark):
     """Made-up items of 7 to 27 words, with a word changed at each of the given places."""
-    cases = [(15, (9, 12)), (15, (3, 7, 11)), (13, (3, 6, 9)), (20, (4, 8, 12, 15)), (27, (5, 9, 13, 17, 21)), (10, (4,)), (7, (6,)), (7, (0,))]
-    too_far = [(15, (2, 4, 6, 8, 10, 12)), (10, (3, 6)), (6, ())]
+    cases = [(15, (9, 12)), (15, (3, 7, 11)), (13, (3, 6, 9)), (20, (4, 8, 12, 15)), (27, (5, 9, 13, 17, 21)), (10, (4,)), (7, (6,)), (7, (0,)), (6, ())]
+    too_far = [(15, (2, 4, 6, 8, 10, 12)), (10, (3, 6)), (6, (2,))]
     items, texts = [], []
     for i, (size, places) in enumerate(cases + too_far):
         item = prose(size)
@@ -93,6 +98,36 @@ def test_leaks_with_several_changed_words(spark):
     assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(i, i) for i in range(len(cases))]
 
 
+def best_match(text, item, min_words=10):
+    """Equal words of the best stretch over all ways to lay a made-up item on a text, 0 if none counts."""
+    need = min(min_words, len(item) - 1) if len(item) >= 7 else len(item)
+    best = 0
+    for shift in range(1 - len(item), len(text)):
+        same = [0 <= i + shift < len(text) and text[i + shift] == w for i, w in enumerate(item)]
+        for a in range(len(item)):
+            for b in range(a + 1, len(item) + 1):
+                equal = sum(same[a:b])
+                if equal >= max(1, need) and equal >= 3 * (b - a - equal):
+                    best = max(best, equal)
+    return best
+
+
+def test_leaks_match_brute_force(spark):
+    few = VOCABULARY[:40]
+    items = [[random.choice(few) for _ in range(n)] for n in (1, 2, 3, 4, 5, 6, 7, 9, 12, 15, 15, 20)]
+    texts = []
+    for i in range(60):
+        item = list(items[i % len(items)])
+        for _ in range(i // 12 if len(item) > 6 else i // 30):
+            item[random.randrange(len(item))] = "changed"
+        texts.append([random.choice(few) for _ in range(i % 7)] + item + [random.choice(few) for _ in range(i % 5)])
+    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if best_match(t, item)}
+    as_rows = lambda lists, column: spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(lists)], f"{column} long, text string")
+    got = decontamination.find_leaks(as_rows(texts, "doc_id"), as_rows(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
+    assert {i for _, i in want} == set(range(len(items)))
+
+
 def test_best_stretch_matches_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(400):

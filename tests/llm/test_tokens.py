@@ -79,3 +79,10 @@ def test_packing_is_near_the_lower_bound():
     bins, _ = packing.place(lengths, 256)
     assert np.bincount(bins, lengths).max() <= 256
     assert bins.max() + 1 <= 1.01 * lengths.sum() / 256 + 1
+
+
+def test_packing_keeps_large_ids_beside_a_null_one(spark, tokenizers_folder):
+    ids = [None, *range(2 ** 53 + 1, 2 ** 53 + 6)]
+    documents = spark.createDataFrame([(i, "made-up text") for i in ids], "doc_id long, text string")
+    rows = packing.pack_documents(documents, f"{tokenizers_folder}/word_bpe_49k.json").collect()
+    assert {r.doc_id for r in rows} == set(ids) and len(rows) == len(ids)

@@ -23,3 +23,10 @@ def test_small_payloads_are_never_revisits(spark):
     rows = warc.read_archives(warc.write_archives(df, min_revisit_bytes=3)).collect()
     assert {r.page_id for r in rows if r.record_type == "revisit"} == {4}
     assert warc.read_archives(warc.write_archives(df.limit(0))).count() == 0
+
+
+def test_every_payload_is_stored_once_for_pages_in_any_order(spark):
+    """Made-up pages dealt anew between two reads, so that their order isn't stable."""
+    pages = spark.range(0, 2_000, 1, 8).selectExpr("id % 50 AS page_id", "'u' AS url", "concat('<p>', id % 400, '</p>') AS html").repartition(8)
+    rows = warc.read_archives(warc.write_archives(pages)).collect()
+    assert len(rows) == 2_000 and len({r.payload for r in rows if r.record_type == "response"}) == sum(r.record_type == "response" for r in rows) == 400
