@@ -19,7 +19,7 @@ from servicelens.llm.files import stored
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts that are short, repetitive or bad by the learned rules."""
     rules = quality_rules.learn_rules(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return quality_rules.judge(docs, rules, "_counts").filter("kept").select(docs.columns)
+    return quality_rules.keep_good(docs, rules)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
