@@ -15,8 +15,8 @@ import numpy as np
 
 from servicelens.llm.textscan import find_words, span_hashes
 
-# Distinct units remembered by a worker before it starts afresh.
-UNIT_LIMIT = 3_000_000
+# What a worker may hold on distinct units before it starts afresh.
+MEMORY_LIMIT = 48 << 20
 
 
 _LETTER = np.zeros(256, bool)
@@ -44,7 +44,7 @@ def unit_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class UnitValues:
     """A run of numbers for each distinct unit, expanded over whole texts."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[np.ndarray]], dtype: type, limit: int = UNIT_LIMIT):
+    def __init__(self, compute: Callable[[list[str]], Sequence[np.ndarray]], dtype: type, limit: int = MEMORY_LIMIT):
         self.compute, self.dtype, self.limit = compute, dtype, limit
         self._reset()
 
@@ -72,7 +72,7 @@ class UnitValues:
         cuts = unit_cuts(data, offsets)
         starts, ends = cuts[:-1], cuts[1:]
         keys, first, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > self.limit:
+        if 3 * self.keys.nbytes + self.pool.nbytes > self.limit:
             self._reset()
         at = np.searchsorted(self.keys, keys)
         new = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] != keys) if len(self.keys) else np.arange(len(keys))
