@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from servicelens.functions.numbers import parse_nonnegative_whole, pct
 from servicelens.functions.text import (
@@ -64,17 +63,17 @@ def layout_mappings(layouts: dict[str, DataFrame]) -> dict[str, HeaderMapping]:
     return {name: detect_headers(df.columns) for name, df in layouts.items()}
 
 
-def duplicate_count(mapped: DataFrame, layouts: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Lines beyond the first per raw id cell (nulls count together as one
-    value). Exports without an id column compare whole rows instead."""
-    row_key = F.when(F.col("id_detected"), F.col(raw("ticket_id"))).otherwise(
-        F.to_json(F.array(*[F.col(c) for c in mapped.columns if c.startswith("raw_")])))
-    keyed = mapped.select("export_id", row_key.alias("_key"))
-    per_key = keyed.groupBy("export_id", "_key").agg(F.count(F.lit(1)).alias("_n"))
+def duplicate_count(mapped: DataFrame) -> DataFrame:
+    """Lines beyond the first per raw id cell, nulls counting together as one value.
+
+    Where all id cells of an export are null, it has no id column, and lines are
+    the same if all of their cells are. Only fingerprints of lines are shuffled."""
+    ticket = F.col(raw("ticket_id"))
+    per_key = mapped.groupBy("export_id", ticket.alias("_id"), F.when(ticket.isNull(), F.col("line_fingerprint")).alias("_line")).agg(F.count(F.lit(1)).alias("_n"))
     agg = per_key.groupBy("export_id").agg(
-        F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_ids"))
-    return agg.select("export_id", F.col("total_rows").cast("long"), F.col("distinct_ids").cast("long"),
-                      (F.col("total_rows") - F.col("distinct_ids")).cast("long").alias("duplicate_rows"))
+        F.sum("_n").alias("total_rows"), F.count("_id").alias("_ids"), F.count("_line").alias("_lines"))
+    distinct = F.when(F.col("_ids") == 0, F.col("_lines")).otherwise(F.col("_ids") + F.when(F.col("_lines") > 0, 1).otherwise(0))
+    return agg.select("export_id", "total_rows", distinct.alias("distinct_ids"), (F.col("total_rows") - distinct).alias("duplicate_rows"))
 
 
 def date_range(tickets: DataFrame) -> DataFrame:
@@ -199,21 +198,22 @@ def clean_table_profile(raw_df: DataFrame, exclude: tuple[str, ...] = ("export_i
         "export_id", "column", "non_null", (F.col("non_null") > 0).alias("kept"), "rows_kept")
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 # Repeated ticket lines per export as plain SQL over both raw layouts (a check
-# of duplicate_count): id cells equal to a reader null token count as null and
-# all nulls count together as one value.
+# of duplicate_count): cells equal to a reader null token count as null.
 DUPLICATE_COUNT_SQL = """
-WITH ids AS (
-  SELECT export_id, CASE WHEN number IN ({tokens}) THEN NULL ELSE number END AS id FROM ticket_rows
+WITH cells AS (
+  SELECT export_id, number AS id, [*COLUMNS(* EXCLUDE (export_id, line_no))] AS line FROM ticket_rows
   UNION ALL
-  SELECT export_id, CASE WHEN issue_key IN ({tokens}) THEN NULL ELSE issue_key END FROM tracker_issues
+  SELECT export_id, issue_key, [*COLUMNS(* EXCLUDE (export_id, line_no))] FROM tracker_issues
+), known AS (
+  SELECT export_id, CASE WHEN id IN ({tokens}) THEN NULL ELSE id END AS id,
+         [CASE WHEN cell IN ({tokens}) THEN NULL ELSE cell END FOR cell IN line] AS line
+  FROM cells
+), counts AS (
+  SELECT export_id, count(*) AS total_rows,
+         CASE WHEN count(id) = 0 THEN count(DISTINCT line)
+              ELSE count(DISTINCT id) + CAST(bool_or(id IS NULL) AS BIGINT) END AS distinct_ids
+  FROM known GROUP BY export_id
 )
-SELECT export_id, count(*) AS total_rows,
-       count(DISTINCT id) + CAST(bool_or(id IS NULL) AS BIGINT) AS distinct_ids,
-       count(*) - count(DISTINCT id) - CAST(bool_or(id IS NULL) AS BIGINT) AS duplicate_rows
-FROM ids GROUP BY export_id
+SELECT *, total_rows - distinct_ids AS duplicate_rows FROM counts
 """.format(tokens=", ".join("'" + t.replace("'", "''") + "'" for t in READER_NULL_TOKENS))

@@ -29,3 +29,24 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     out = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     within = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return out.withColumn(name, (F.col("_offset") + within + 1).cast("long")).drop("_part", "_row", "_offset")
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list[Column], weights: dict[str, Column]) -> DataFrame:
+    """Add each weight's running sum within ``keys``, in an order without ties.
+
+    A window would pull all rows of a key into one task. Here rows are cut into
+    ranges, each range is summed by itself, and the totals of a key's earlier
+    ranges are added; a task holds one range at most.
+    """
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    key = F.struct(*keys)
+    weighed = df.withColumns({f"_w_{name}": w for name, w in weights.items()}).withColumn("_key", key)
+    ranged = weighed.repartitionByRange(max(parts, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), F.col("_key"), *order)
+    placed = materialize(ranged.sortWithinPartitions(F.col("_key"), *order).withColumn("_row", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_row", _ROW_BITS))
+    totals = placed.groupBy("_key", "_part").agg(*[F.sum(f"_w_{name}").alias(f"_t_{name}") for name in weights])
+    earlier = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_key", "_part", *[F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0)).alias(f"_b_{name}") for name in weights])
+    within = Window.partitionBy("_key", "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = placed.select("_key", "_part", *df.columns, *[F.sum(f"_w_{name}").over(within).alias(f"_s_{name}") for name in weights])
+    return sums.join(totals, ["_key", "_part"]).select(*df.columns, *[(F.col(f"_s_{name}") + F.col(f"_b_{name}")).alias(name) for name in weights])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions.numbers import pct, round_half_even
 from servicelens.functions.vocab import CLOSED_STATUSES, STATUS_FLOW
-from servicelens.operators.ranking import global_position
+from servicelens.operators.ranking import global_position, running_sums
 from servicelens.operators.themes import OTHER_THEME
 
 BY_EXPORT = ["export_id"]
@@ -217,6 +217,19 @@ def pareto(tickets: DataFrame, by: list[str] | None = None, dims: list[str] | No
                       pct(F.col("_cum"), F.col("_total")).alias("cumulative_pct"))
 
 
+def pareto_of_many_values(tickets: DataFrame, by: list[str] | None = None, dims: list[str] | None = None) -> DataFrame:
+    """``pareto`` for dimensions with more values than one task can rank, as over all desks."""
+    keys = _keys(by) if by != [] else []
+    part = [*keys, "dimension"]
+    counts = unpivot_values(tickets, keys, dims or PARETO_DIMENSIONS).groupBy(*part, "value").agg(F.count(F.lit(1)).alias("count"))
+    summed = running_sums(counts, part, [F.desc("count"), F.asc("value")], {"rank": F.lit(1), "_cum": F.col("count")})
+    totals = summed.groupBy(*part).agg(F.sum("count").alias("_total"))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in part]
+    return summed.alias("s").join(totals.alias("t"), same).select(
+        *[f"s.{c}" for c in part], "value", F.col("rank").cast("long").alias("rank"), "count",
+        pct(F.col("count"), F.col("_total")).alias("pct"), pct(F.col("_cum"), F.col("_total")).alias("cumulative_pct"))
+
+
 def pareto_vital_few(pareto_rows: DataFrame, by: list[str] | None = None, share: float = PARETO_SHARE) -> DataFrame:
     """How many top values make up ``share`` percent of lines, per dimension."""
     keys = _keys(by)

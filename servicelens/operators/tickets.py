@@ -25,7 +25,7 @@ from servicelens.functions.text import clean_feedback_text, clean_text, collapse
 from servicelens.functions.timestamps import add_time_parts, best_format, format_match_counts, parse_chosen
 from servicelens.functions.vocab import normalize_priority, normalize_status, parse_flag
 from servicelens.operators.headers import (
-    CANONICAL_FIELDS, FLAG_FIELDS, HeaderMapping, detect_headers,
+    CANONICAL_FIELDS, FLAG_FIELDS, LINE_KEYS, HeaderMapping, detect_headers,
 )
 from servicelens.session import materialize
 
@@ -66,7 +66,16 @@ def mapped_lines(df: DataFrame, source_table: str, mapping: HeaderMapping | None
         header = mapping.header(field)
         c = null_tokens(F.col(f"`{header}`").cast("string")) if header else F.lit(None).cast("string")
         cols.append(c.alias(raw(field)))
-    return df.select(*cols)
+    return df.select(*cols, line_fingerprint(df).alias("line_fingerprint"))
+
+
+def line_fingerprint(df: DataFrame) -> Column:
+    """128 bits that are equal for lines with the same cells in every export column, mapped or not.
+
+    Hashes skip nulls, so a note of which cells are null is hashed as well."""
+    cells = [null_tokens(F.col(f"`{c}`").cast("string")) for c in df.columns if c not in LINE_KEYS]
+    nulls = F.concat(F.lit(""), *[F.when(c.isNull(), "0").otherwise("1") for c in cells])
+    return F.struct(F.xxhash64(nulls, *cells).alias("a"), F.xxhash64(F.lit(1), nulls, *cells).alias("b"))
 
 
 def mapped_union(layouts: dict[str, DataFrame]) -> DataFrame:

@@ -62,3 +62,13 @@ def test_feedback(export):
 def test_grades(spark):
     got = spark.createDataFrame([(80,), (79,), (60,), (59,), (40,), (39,)], "s int").select(Q.grade(F.col("s"))).collect()
     assert [r[0] for r in got] == ["Strong", "Adequate", "Adequate", "Weak", "Weak", "Poor"]
+
+
+def test_lines_of_exports_without_ids_repeat_as_a_whole(spark):
+    """A made-up export whose ids are all null tokens, with a column that no field uses."""
+    cells = [("NA", "x", None, "1"), (None, "x", "", "1"), (None, None, "x", "1"), (None, "x", None, "2"), ("", "x ", None, "1")]
+    with_ids = [("T1", "a", None, "1"), ("T1", "b", None, "1"), (None, "a", None, "1"), (None, "b", None, "2")]
+    rows = [(1, i, *c) for i, c in enumerate(cells)] + [(2, i, *c) for i, c in enumerate(with_ids)]
+    raw = spark.createDataFrame(rows, "export_id long, line_no long, number string, category string, priority string, colour string")
+    got = {tuple(r) for r in Q.duplicate_count(mapped_lines(raw, "standard")).collect()}
+    assert got == {(1, 5, 4, 1), (2, 4, 2, 2)}
