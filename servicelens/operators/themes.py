@@ -37,6 +37,8 @@ OTHER_THEME = "Other / Unclear"
 DEFAULT_PACK = "default"
 # Upper bound on the rows of one rule pack brought to the driver.
 MAX_PACK_TERMS = 100_000
+# Rows up to which a pack is compiled to classify lines; ``operators.term_index`` takes larger ones.
+MAX_COMPILED_TERMS = 2_000
 _SPACES = re.compile(r"\s+")
 
 
@@ -82,6 +84,10 @@ class RulePack:
         return sorted(out)
 
 
+def is_large(rules: DataFrame, pack_id: str = DEFAULT_PACK) -> bool:
+    return rules.filter(F.col("pack_id") == pack_id).limit(MAX_COMPILED_TERMS + 1).count() > MAX_COMPILED_TERMS
+
+
 def load_rule_pack(rules: DataFrame, pack_id: str = DEFAULT_PACK) -> RulePack:
     """Collect one pack from a ``theme_rules`` table, after checking its size."""
     pack = rules.filter(F.col("pack_id") == pack_id).select("rule_id", "theme", "theme_rank", "term", "is_negative")

@@ -168,8 +168,11 @@ def keyword_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_pack_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    return pack_fingerprints(Workspace(spark, root).tables.theme_rules)
+
+
+def pack_fingerprints(rules: DataFrame) -> DataFrame:
     """First 16 hex digits of the SHA-256 of each pack's canonical JSON form."""
-    rules = Workspace(spark, root).tables.theme_rules
     per_theme = rules.groupBy("pack_id", "theme", "theme_rank").agg(
         F.array_sort(F.collect_list(F.struct("rule_id", "term", "is_negative"))).alias("_terms"),
         F.count(F.lit(1)).alias("_n"))

@@ -21,7 +21,7 @@ from servicelens.operators import opportunities as opp
 from servicelens.operators import quality as Q
 from servicelens.operators import summaries as S
 from servicelens.plans import analysis as A
-from servicelens.plans.lines import rule_pack_fingerprint
+from servicelens.plans.lines import pack_fingerprints, rule_pack_fingerprint
 from servicelens.plans.pilots import EVIDENCE_NOTE, Comparison
 from servicelens.plans.workspace import BY_EXPORT, Workspace
 from servicelens.session import scratch_path
@@ -123,21 +123,25 @@ def export_comparison_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analyze(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """The whole single-export analysis for every export: writes every result
-    table and the run metadata, and returns one headline row per export."""
+    """The whole single-export analysis for every export of the tables."""
     ws = Workspace(spark, root)
+    headline = write_analysis(ws, out_dir).join(ws.tables.exports.select("export_id", "desk_id"), K, "left")
+    return headline.select(*K, "desk_id", *[c for c in headline.columns if c not in ("desk_id", *K)])
+
+
+def write_analysis(ws: Workspace, out_dir: str) -> DataFrame:
+    """Write every result table and the run metadata; returns one headline row per export."""
     for name, build in result_tables(ws).items():
         build().write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
-    meta = rule_pack_fingerprint(spark, root).filter(F.col("pack_id") == ws.pack_id).select(
+    meta = pack_fingerprints(ws.tables.theme_rules).filter(F.col("pack_id") == ws.pack_id).select(
         "pack_id", "fingerprint", F.current_timestamp().cast("timestamp_ntz").alias("run_at"))
     meta.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/metadata")
     themes_seen = ws.classified.groupBy("export_id").agg(F.countDistinct("theme").alias("themes_seen"))
     mttr = S.mttr_overall(ws.classified, K)
     pick = opp.recommend_pilot(ws.backlog, K).select(*K, F.col("theme").alias("recommended_theme"))
-    desks = ws.tables.exports.select("export_id", "desk_id")
-    return (ws.lines.join(desks, K, "left").join(ws.quality, K, "left").join(themes_seen, K, "left")
+    return (ws.lines.join(ws.quality, K, "left").join(themes_seen, K, "left")
             .join(mttr, K, "left").join(ws.roi, K, "left").join(pick, K, "left")
-            .select(*K, "desk_id", F.col("lines").alias("ticket_count"), F.col("score").alias("quality_score"),
+            .select(*K, F.col("lines").alias("ticket_count"), F.col("score").alias("quality_score"),
                     F.col("grade").alias("quality_grade"), "themes_seen",
                     F.col("median_hours").alias("median_mttr_hours"), F.col("p90_hours").alias("p90_mttr_hours"),
                     "deflectable_low", "deflectable_high", "recommended_theme"))

@@ -39,10 +39,13 @@ class Comparison:
         return P.compared_charters(self.charters)
 
     @cached_property
-    def cohort(self) -> DataFrame:
+    def lines(self) -> DataFrame:
         exports = P.cohort_periods(self.compared).select("export_id").distinct()
-        lines = Workspace(self.ws.spark, self.ws.root, self.ws.pack_id, exports).classified
-        return P.filter_cohort(lines, self.compared)
+        return Workspace(self.ws.spark, self.ws.root, self.ws.pack_id, exports).classified
+
+    @cached_property
+    def cohort(self) -> DataFrame:
+        return P.filter_cohort(self.lines, self.compared)
 
     @cached_property
     def aggregates(self) -> DataFrame:

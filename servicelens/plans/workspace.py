@@ -9,6 +9,7 @@ are computed at first use and kept for the job: the choices made per export
 from __future__ import annotations
 
 from functools import cached_property
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from servicelens.operators import opportunities as opp
 from servicelens.operators import summaries as S
 from servicelens.operators.headers import HeaderMapping, detect_headers
 from servicelens.operators.quality import quality_inputs, quality_score_from
-from servicelens.operators.themes import DEFAULT_PACK, RulePack, classify, load_rule_pack
+from servicelens.operators.term_index import classify_by_index
+from servicelens.operators.themes import DEFAULT_PACK, RulePack, classify, is_large, load_rule_pack
 from servicelens.operators.tickets import export_profile, mapped_union, normalize_lines, with_profile
 from servicelens.session import materialize
 from servicelens.sources.tables import Tables
@@ -29,12 +31,12 @@ class Workspace:
     """Shared frames for the tables under ``root``, of all exports or only of those
     whose ``export_id`` is in ``exports``."""
 
-    def __init__(self, spark: SparkSession, root: str, pack_id: str = DEFAULT_PACK, exports: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, pack_id: str = DEFAULT_PACK, exports: DataFrame | None = None, tables=None):
         self.spark = spark
         self.root = root
         self.pack_id = pack_id
         self.exports = exports
-        self.tables = Tables(spark, root)
+        self.tables = tables or Tables(spark, root)
 
     # Inputs -----------------------------------------------------------------
     @cached_property
@@ -74,7 +76,14 @@ class Workspace:
         Classified once and materialized, since most results read it several
         times; this also keeps filters on ``theme`` from re-running the
         classifier."""
-        return materialize(classify(self.normalized, self.pack))
+        return materialize(self.classify(self.normalized))
+
+    def classify(self, lines: DataFrame) -> DataFrame:
+        """Add themes: by compiled expressions, or by an index for a pack too large to compile."""
+        rules = self.tables.theme_rules
+        if is_large(rules, self.pack_id):
+            return classify_by_index(lines, rules, self.pack_id)
+        return classify(lines, self.pack)
 
     def with_desk(self, df: DataFrame) -> DataFrame:
         """Add desk_id from the exports table (one small row per export)."""
@@ -125,3 +134,24 @@ class Workspace:
             expr = F.when(F.col("source_table") == name,
                           F.array(*[F.lit(f) for f in m.missing_core]).cast("array<string>")).otherwise(expr)
         return expr
+
+
+class GivenLines(Workspace):
+    """Shared frames for raw lines in any layout, with rules passed as tables.
+
+    ``layouts`` maps a name to a table with ``export_id``, ``line_no`` and the
+    columns of its exports. An ``export_id`` belongs to one layout."""
+
+    def __init__(self, spark: SparkSession, layouts: dict[str, DataFrame], theme_rules: DataFrame, solution_catalog: DataFrame | None = None,
+                 pack_id: str = DEFAULT_PACK):
+        super().__init__(spark, "", pack_id, tables=SimpleNamespace(theme_rules=theme_rules, solution_catalog=solution_catalog))
+        self.given = layouts
+
+    @cached_property
+    def layouts(self) -> dict[str, DataFrame]:
+        return self.given
+
+    @cached_property
+    def mapped(self) -> DataFrame:
+        """Stored once: reading the source again may be slow, or number its lines anew."""
+        return materialize(mapped_union(self.layouts))
