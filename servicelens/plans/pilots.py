@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from servicelens.operators import current as C
 from servicelens.operators import history as HI
 from servicelens.operators import pilots as P
+from servicelens.operators.intervals import improvement_intervals as find_intervals
 from servicelens.plans.workspace import Workspace
 from servicelens.session import materialize, scratch_path
 
@@ -194,3 +195,9 @@ def scorecards(c: Comparison) -> DataFrame:
         F.struct(F.col("decision").alias("code"), F.lit(EVIDENCE_NOTE).alias("evidence")).alias("decision"),
     ))
     return j.select(*c.decisions.columns, doc.alias("scorecard_json"))
+
+
+def improvement_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """A 95 percent interval for each measured change, so that chance isn't taken for improvement."""
+    c = _cmp(spark, root)
+    return find_intervals(c.cohort, c.aggregates, c.changes)
