@@ -19,8 +19,12 @@ from servicelens.plans.workspace import BY_EXPORT, Workspace
 K = BY_EXPORT
 
 
-def _ws(spark: SparkSession, root: str) -> Workspace:
-    return Workspace(spark, root)
+# Columns of the classified lines that theme figures, and all that follows from them, are made of.
+THEME_COLUMNS = ["mttr_hours", "short_description"]
+
+
+def _ws(spark: SparkSession, root: str, columns: list[str] | None = None) -> Workspace:
+    return Workspace(spark, root, columns=columns)
 
 
 # Volume -------------------------------------------------------------------------
@@ -38,15 +42,15 @@ def open_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 # Themes -------------------------------------------------------------------------
 def theme_summary(spark: SparkSession, root: str) -> DataFrame:
-    return S.theme_summary(_ws(spark, root).classified, K)
+    return S.theme_summary(_ws(spark, root, THEME_COLUMNS).classified, K)
 
 
 def theme_confidence(spark: SparkSession, root: str) -> DataFrame:
-    return S.theme_confidence(_ws(spark, root).classified, K)
+    return S.theme_confidence(_ws(spark, root, THEME_COLUMNS).classified, K)
 
 
 def theme_top_values(spark: SparkSession, root: str) -> DataFrame:
-    return S.theme_top_values(_ws(spark, root).classified, K)
+    return S.theme_top_values(_ws(spark, root, ["type", "application"]).classified, K)
 
 
 # Resolution time ------------------------------------------------------------------
@@ -55,28 +59,28 @@ def mttr_overall(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mttr_by_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).mttr_by_dimension
+    return _ws(spark, root, ["mttr_hours", *S.MTTR_DIMENSIONS[1:]]).mttr_by_dimension
 
 
 def mttr_extremes(spark: SparkSession, root: str) -> DataFrame:
-    return S.mttr_extremes(_ws(spark, root).mttr_by_dimension, K)
+    return S.mttr_extremes(_ws(spark, root, ["mttr_hours", *S.MTTR_DIMENSIONS[1:]]).mttr_by_dimension, K)
 
 
 # Pareto and rankings ----------------------------------------------------------------
 def pareto(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).pareto
+    return _ws(spark, root, S.PARETO_DIMENSIONS[1:]).pareto
 
 
 def pareto_vital_few(spark: SparkSession, root: str) -> DataFrame:
-    return S.pareto_vital_few(_ws(spark, root).pareto, K)
+    return S.pareto_vital_few(_ws(spark, root, S.PARETO_DIMENSIONS[1:]).pareto, K)
 
 
 def pain_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return S.pain_ranking(_ws(spark, root).classified, K)
+    return S.pain_ranking(_ws(spark, root, ["mttr_hours", "application"]).classified, K)
 
 
 def friction_points(spark: SparkSession, root: str) -> DataFrame:
-    return S.friction_points(S.pain_ranking(_ws(spark, root).classified, K), K)
+    return S.friction_points(S.pain_ranking(_ws(spark, root, ["mttr_hours", "application"]).classified, K), K)
 
 
 def application_landscape(spark: SparkSession, root: str) -> DataFrame:
@@ -121,35 +125,35 @@ def feedback_quality(spark: SparkSession, root: str) -> DataFrame:
 
 # Opportunities -------------------------------------------------------------------------
 def opportunity_backlog(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).backlog.select(*K, *opp.BACKLOG_COLUMNS)
+    return _ws(spark, root, THEME_COLUMNS).backlog.select(*K, *opp.BACKLOG_COLUMNS)
 
 
 def opportunity_confidence(spark: SparkSession, root: str) -> DataFrame:
-    return opp.opportunity_confidence(_ws(spark, root).enriched_themes, K)
+    return opp.opportunity_confidence(_ws(spark, root, THEME_COLUMNS).enriched_themes, K)
 
 
 def solution_map(spark: SparkSession, root: str) -> DataFrame:
-    return opp.solution_map(_ws(spark, root).enriched_themes, K)
+    return opp.solution_map(_ws(spark, root, THEME_COLUMNS).enriched_themes, K)
 
 
 def agentic_backlog(spark: SparkSession, root: str) -> DataFrame:
-    return opp.agentic_backlog(_ws(spark, root).enriched_themes, K)
+    return opp.agentic_backlog(_ws(spark, root, THEME_COLUMNS).enriched_themes, K)
 
 
 def roi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).roi
+    return _ws(spark, root, THEME_COLUMNS).roi
 
 
 def recommend_pilot(spark: SparkSession, root: str) -> DataFrame:
-    return opp.recommend_pilot(_ws(spark, root).backlog, K)
+    return opp.recommend_pilot(_ws(spark, root, THEME_COLUMNS).backlog, K)
 
 
 def quick_wins(spark: SparkSession, root: str) -> DataFrame:
-    return FD.quick_wins(_ws(spark, root).backlog)
+    return FD.quick_wins(_ws(spark, root, THEME_COLUMNS).backlog)
 
 
 def roadmap(spark: SparkSession, root: str) -> DataFrame:
-    return FD.roadmap(_ws(spark, root).backlog)
+    return FD.roadmap(_ws(spark, root, THEME_COLUMNS).backlog)
 
 
 # Findings and rollout ----------------------------------------------------------------

@@ -29,9 +29,14 @@ BY_EXPORT = ["export_id"]
 
 class Workspace:
     """Shared frames for the tables under ``root``, of all exports or only of those
-    whose ``export_id`` is in ``exports``."""
+    whose ``export_id`` is in ``exports``.
 
-    def __init__(self, spark: SparkSession, root: str, pack_id: str = DEFAULT_PACK, exports: DataFrame | None = None, tables=None):
+    A job that needs few columns of the classified lines names them in
+    ``columns``; only these, the export and the theme are then worked out and stored."""
+
+    def __init__(self, spark: SparkSession, root: str, pack_id: str = DEFAULT_PACK, exports: DataFrame | None = None, tables=None,
+                 columns: list[str] | None = None):
+        self.columns = columns
         self.spark = spark
         self.root = root
         self.pack_id = pack_id
@@ -76,7 +81,8 @@ class Workspace:
         Classified once and materialized, since most results read it several
         times; this also keeps filters on ``theme`` from re-running the
         classifier."""
-        return materialize(self.classify(self.normalized))
+        lines = self.classify(self.normalized)
+        return materialize(lines if self.columns is None else lines.select("export_id", "theme", "theme_score", *self.columns))
 
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add themes: by compiled expressions, or by an index for a pack too large to compile."""
@@ -113,7 +119,9 @@ class Workspace:
 
     @cached_property
     def quality(self) -> DataFrame:
-        return quality_score_from(quality_inputs(self.mapped, self.classified, self.mappings), self.mappings)
+        # Themes don't matter here, so lines are classified only if other results need them too.
+        lines = self.classified if "classified" in self.__dict__ else self.normalized
+        return quality_score_from(quality_inputs(self.mapped, lines, self.mappings), self.mappings)
 
     @cached_property
     def mttr_by_dimension(self) -> DataFrame:
