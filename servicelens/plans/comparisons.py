@@ -59,6 +59,11 @@ class TableComparison(Comparison):
     def lines(self) -> DataFrame:
         return self.given_lines
 
+    @cached_property
+    def decisions(self) -> DataFrame:
+        """The decision, with a note on what kind of evidence it rests on."""
+        return super().decisions.withColumn("evidence", F.lit(EVIDENCE_NOTE))
+
 
 def compare_tables(baseline: DataFrame, follow_up: DataFrame, charter: Charter, theme_rules: DataFrame) -> Comparison:
     """Compare two tables of raw export lines, each with its own headers.
@@ -124,4 +129,4 @@ def compare_exports(spark: SparkSession, root: str, primary_metric: str = "media
     return (charters.select("pilot_id", "desk_id", "baseline_export_id", "follow_up_export_id", F.col("themes")[0].alias("theme"))
             .join(c.decisions, "pilot_id").join(c.changes.select("pilot_id", "before", "after", "improvement_pct"), "pilot_id").select(
                 "follow_up_export_id", "theme", "desk_id", "baseline_export_id", "baseline_cohort_size", "follow_up_cohort_size", "comparability",
-                "before", "after", "improvement_pct", "decision", F.lit(EVIDENCE_NOTE).alias("evidence")))
+                "before", "after", "improvement_pct", "decision"))

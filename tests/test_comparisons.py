@@ -26,6 +26,7 @@ def test_any_two_tables(spark, rules):
     c = compare_tables(before, after, charter, rules)
     got = c.decisions.first()
     assert (got.decision, got.baseline_cohort_size, got.follow_up_cohort_size, got.comparability) == ("widen", 40, 40, "comparable")
+    assert got.evidence == "association, not causation"
     assert got.primary_improvement_pct == 45.45 and c.guardrails.first().status == "passed"
     worse = tickets(spark, 100, 5, 30, ["number", "short_description", "resolution_time_hours", "sla_breach", "priority"])
     assert compare_tables(before, worse, charter, rules).decisions.first().decision == "stop"
