@@ -157,7 +157,8 @@ def verify(rows: DataFrame, key: str, group: str, leaf: Column, current: Column)
     """
     kind = rows.schema[key].dataType.simpleString()
     leaves = rows.select(F.col(key).alias("id"), F.col(group).cast("string").alias("part"), leaf.alias("digest"), current.alias("current"))
-    leaves = place_leaves(leaves, "part", "id", "digest")
+    # Sorting samples its input first, which must not hash every text once more.
+    leaves = place_leaves(stored(leaves, "digests"), "part", "id", "digest")
     steps = [leaves]
     while not steps[1:] or steps[-1].filter("levels > 0 or position > 0").limit(1).count():
         steps.append(_tops(steps[-1]))
