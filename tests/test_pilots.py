@@ -68,6 +68,17 @@ def test_decision_branches(spark):
     assert got["overlap"]["comparability"] == "insufficient"
 
 
+def test_priority_mix_distance(spark):
+    """Shares of 66.67 and 33.33 % against 25, 25 and 50 %: half of 41.67 + 8.33 + 50."""
+    priorities = {"baseline": ["P1", "P1", "P2", None], "follow_up": ["P1", "P2", "P3", "P3"]}
+    rows = [("mixed", period, p) for period, values in priorities.items() for p in values]
+    rows += [("same", period, "P1") for period in priorities] + [("unknown", "baseline", "P1"), ("unknown", "follow_up", None)]
+    cohort = spark.createDataFrame(rows, "pilot_id string, period string, priority string")
+    pilots = spark.createDataFrame([("mixed",), ("same",), ("unknown",), ("empty",)], "pilot_id string")
+    got = {r.pilot_id: r.distance for r in P.priority_mix_distance(cohort, pilots).collect()}
+    assert got == {"mixed": 50.0, "same": 0.0, "unknown": None, "empty": None}
+
+
 def test_validation_reasons(spark):
     rows = [
         _charter("ok", 1, 2),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from servicelens.operators import quality as Q
 from servicelens.operators.headers import detect_headers
-from servicelens.operators.tickets import mapped_lines, normalize_lines, with_profile
+from servicelens.operators.tickets import classification_text_expr, mapped_lines, normalize_lines, with_profile
 
 HEADERS = ["number", "opened", "resolved", "state", "priority", "category", "assignment_group", "short_description", "reopen_count", "escalated"]
 ROWS = [
@@ -59,6 +59,21 @@ def test_feedback(export):
     assert got["pilot_id"] == (False, None, 0, 0, 0)
 
 
+def test_empty_rows_and_columns(spark):
+    """A made-up export with a row and a column of null tokens only, beside one whose columns are all used."""
+    raw = spark.createDataFrame(
+        [(1, 2, "a", "NA", "x"), (1, 3, "nan", "", None), (1, 4, " ", None, "N/A"), (2, 2, "b", "c", "NULL "), (2, 3, None, "null", "0")],
+        "export_id long, line_no long, `first.name` string, colour string, note string")
+    got = {tuple(r) for r in Q.clean_table_profile(raw).collect()}
+    assert got == {(1, "first.name", 2, True, 2), (1, "colour", 0, False, 2), (1, "note", 1, True, 2),
+                   (2, "first.name", 1, True, 2), (2, "colour", 1, True, 2), (2, "note", 2, True, 2)}
+
+
+def test_classification_text(spark):
+    parts = spark.createDataFrame([(" Printer\t DOWN ", "nan", "Room\n4"), (None, None, None), ("ÄRGER", "", "x")], "a string, b string, c string")
+    assert [r[0] for r in parts.select(classification_text_expr([F.col(c) for c in "abc"])).collect()] == ["printer down room 4", "", "ärger x"]
+
+
 def test_grades(spark):
     got = spark.createDataFrame([(80,), (79,), (60,), (59,), (40,), (39,)], "s int").select(Q.grade(F.col("s"))).collect()
     assert [r[0] for r in got] == ["Strong", "Adequate", "Adequate", "Weak", "Weak", "Poor"]
