@@ -12,22 +12,20 @@ def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``a, b`` edges; a component is its smallest node.
 
     Alternates two joins: every node passes its smallest neighbour first to
-    larger neighbours, then to smaller ones, until all edges point to the
-    smallest node. Edges stay as many as at the start at most.
+    larger neighbours, then to smaller ones, until each node has either one
+    smaller neighbour or only larger ones. Edges stay as many as at the start at
+    most. Edges from a node to itself are left out, and so are nodes without others.
     """
     edges = stored(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        up = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = F.count_if(F.col("b") < F.col("a"))
+        settled = (smaller == 0) | ((smaller == 1) & (F.count(F.lit(1)) == 1))
+        nodes = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), settled.alias("settled")), "nodes")
+        if nodes.filter("NOT settled").isEmpty():
+            return nodes.select(F.col("a").alias("node"), F.col("m").alias("component"))
+        up = both.filter("b > a").join(nodes, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(up.distinct(), "edges")
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
         down = edges.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(down.unionByName(least.withColumnRenamed("m", "b")).distinct(), "edges")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -15,11 +15,14 @@ _PART = 4096  # bytes of one bitmap as Spark aggregates them
 
 
 def build_flags(values: DataFrame, column: str, bits: int) -> np.ndarray:
-    """``2 ** bits`` flags (15 bits or more) holding every value of a long column."""
+    """``2 ** bits`` flags (15 bits or more) holding every value of a long column.
+
+    Spark combines the flags; the driver receives ``2 ** bits`` of them at most.
+    """
     slot = F.shiftrightunsigned(column, 64 - bits) + 1
     parts = values.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("flags"))
     out = np.zeros(1 << bits - 3, np.uint8)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         out[(row.part - 1) * _PART:row.part * _PART] = np.frombuffer(row.flags, np.uint8)
     return out
 
