@@ -42,7 +42,7 @@ def theme_moves(lines: DataFrame, old: RulePack, new: RulePack) -> DataFrame:
 def compare_rule_packs(spark: SparkSession, root: str, old_pack_id: str = DEFAULT_PACK, new_pack_id: str = "strict") -> DataFrame:
     """Which tickets change theme when one rule pack replaces another."""
     ws = Workspace(spark, root)
-    return theme_moves(ws.normalized, *(load_rule_pack(ws.tables.theme_rules, pack) for pack in (old_pack_id, new_pack_id)))
+    return theme_moves(ws.texts, *(load_rule_pack(ws.tables.theme_rules, pack) for pack in (old_pack_id, new_pack_id)))
 
 
 def frequent_terms(tickets: DataFrame, pack: RulePack, min_tickets: int = MIN_TICKETS) -> DataFrame:
@@ -58,5 +58,5 @@ def unclassified_terms(spark: SparkSession, root: str, pack_id: str = DEFAULT_PA
     ws = Workspace(spark, root, pack_id)
     ids = ws.mapped.select("export_id", "line_no", F.col(raw("ticket_id")).alias("ticket_id"), (~F.col("id_detected")).alias("id_synthetic"))
     latest = C.latest_snapshots(C.snapshot_rows(ids, ws.tables.exports), []).select("export_id", "line_no")
-    tickets = ws.normalized.select("export_id", "line_no", "text").join(latest, ["export_id", "line_no"], "left_semi")
+    tickets = ws.texts.select("export_id", "line_no", "text").join(latest, ["export_id", "line_no"], "left_semi")
     return frequent_terms(tickets.dropDuplicates(["export_id", "line_no"]), ws.pack)

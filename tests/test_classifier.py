@@ -3,7 +3,7 @@ import re
 from pyspark.sql import functions as F
 
 from servicelens.operators.headers import detect_headers
-from servicelens.operators.themes import OTHER_THEME, classify, rule_pack_from_rows, score_themes
+from servicelens.operators.themes import OTHER_THEME, TermFinder, classify, rule_pack_from_rows, score_themes
 
 # A small made-up rule pack: ranks decide ties, negatives subtract.
 RULES = [
@@ -56,6 +56,20 @@ def test_score_themes_lists_distinct_matches(spark):
     assert "Access" not in rows
 
 
+def test_phrases_are_looked_for_only_if_their_words_occur():
+    """Of 3,000 made-up phrases, only those whose words all occur are looked for."""
+    finder = TermFinder([f"part {i} fails" for i in range(3000)] + ["c++", "vpn"])
+    looked_for = []
+
+    class Noted:
+        def __init__(self, pattern):
+            self.search = lambda text: looked_for.append(pattern.pattern) or pattern.search(text)
+
+    finder.phrases = {word: [(term, needed, Noted(pattern)) for term, needed, pattern in found] for word, found in finder.phrases.items()}
+    assert finder.find("the vpn part\t17  fails, part 18 works") == ["part 17 fails", "vpn"]
+    assert len(looked_for) <= 2 and finder.find(None) == []
+
+
 def test_header_mapping_of_both_layouts():
     standard = detect_headers([
         "export_id", "line_no", "number", "opened", "resolved", "state", "priority", "type", "category",
