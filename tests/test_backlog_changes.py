@@ -28,3 +28,14 @@ def test_changes_follow_the_exports(spark, tmp_path):
         B.start_backlog_changes(read_line_stream(spark, source, rows.schema, 100), table, sink, checkpoint).awaitTermination()
     got = {r.export_id: tuple(r)[1:] for r in B.read_backlog_changes(spark, sink).collect()}
     assert got == want
+
+
+def test_changes_of_a_batch_come_from_held_snapshots(spark):
+    """Made-up tickets: one reopened, one listed by an older export that arrives late, and an export without ids."""
+    first, second = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    tickets = spark.createDataFrame([
+        (1, "A", None, [(10, 1, 2, True, first), (20, 2, 2, False, first), (30, 4, 2, True, second)]),
+        (1, "B", None, [(20, 2, 3, True, first), (5, 4, 3, False, second)]),
+        (1, None, 5, [(40, 5, None, False, second)]),
+    ], "desk_id long, ticket_id string, id_from long, snapshots array<struct<exported long, export_id long, line_no long, is_open boolean, arrived timestamp>>")
+    assert sorted(map(tuple, B.export_changes(tickets).select("export_id", "tickets", "opened", "closed").collect())) == [(4, 0, 1, 0), (5, 0, 0, 0)]
