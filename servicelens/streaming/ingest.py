@@ -57,7 +57,7 @@ def start_ticket_ingest(lines: DataFrame, exports: DataFrame, pack: RulePack, si
 
     def process(batch: DataFrame, batch_id: int) -> None:
         mapped = mapped_lines(batch, SOURCE_TABLE)
-        rows = classify(normalize_lines(with_profile(mapped)), pack)
+        rows = classify(normalize_lines(with_profile(mapped), collapse=False), pack)
         out = rows.join(desks, "export_id", "left").select(*INGEST_COLUMNS)
         out.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
 
@@ -72,7 +72,7 @@ def start_theme_counts(lines: DataFrame, exports: DataFrame, pack: RulePack, sin
                        available_now: bool = True) -> StreamingQuery:
     """Running line counts per desk and theme in checkpointed state."""
     mapped = mapped_lines(lines, SOURCE_TABLE)
-    text = classification_text_expr([F.col(raw(p)) for p in TEXT_PARTS]).alias("text")
+    text = classification_text_expr([F.col(raw(p)) for p in TEXT_PARTS], collapse=False).alias("text")
     themed = classify(mapped.select("export_id", text), pack)
     counts = themed.join(exports.select("export_id", "desk_id"), "export_id") \
         .groupBy("desk_id", "theme").agg(F.count(F.lit(1)).alias("lines"))
