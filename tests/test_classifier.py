@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from servicelens.operators.headers import detect_headers
 from servicelens.operators.themes import OTHER_THEME, TermFinder, classify, rule_pack_from_rows, score_themes
+from servicelens.plans.workspace import GivenLines
 
 # A small made-up rule pack: ranks decide ties, negatives subtract.
 RULES = [
@@ -103,3 +104,18 @@ def test_classification_ignores_row_order(spark):
     a = classify(df, pack).withColumn("t", F.col("id") % len(TEXTS)).groupBy("t").agg(
         F.countDistinct("theme").alias("n")).filter("n > 1").count()
     assert a == 0
+
+
+def test_themes_alone_need_no_other_field(spark):
+    """Themes are the same with all fields, but times and durations are not looked at for them."""
+    # Made-up ticket lines.
+    lines = spark.createDataFrame([(1, n, f"INC{n}", "2024-01-02 10:00:00", text) for n, text in enumerate(TEXTS, 2)],
+                                  "export_id long, line_no long, number string, opened string, short_description string")
+    rules = spark.createDataFrame([("default", *r) for r in RULES], "pack_id string, rule_id int, theme string, theme_rank int, term string, is_negative boolean")
+    full, keys = (GivenLines(spark, {"ticket_rows": lines}, rules) for _ in range(2))
+    keys.columns = ["source_table", "line_no"]
+    wanted = ["source_table", "export_id", "line_no", "theme", "theme_score"]
+    themed = sorted(keys.classified.select(*wanted).collect())
+    assert themed == sorted(full.classified.select(*wanted).collect())
+    assert len({r.theme for r in themed}) > 2
+    assert "profile" not in vars(keys)
