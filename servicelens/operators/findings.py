@@ -9,6 +9,8 @@ with ``posexplode``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,49 +72,53 @@ def roadmap(backlog: DataFrame) -> DataFrame:
     return out
 
 
-def export_facts(lines: DataFrame, themes: DataFrame, backlog: DataFrame, agentic: DataFrame,
-                 quick: DataFrame, quality: DataFrame, availability: DataFrame, duplicates: DataFrame,
-                 observed: DataFrame, extremes: DataFrame, vital: DataFrame, pareto_rows: DataFrame,
-                 date_rng: DataFrame, mttr: DataFrame, roi: DataFrame, missing_core: DataFrame) -> DataFrame:
-    """One row per export with every small fact the rule tables need."""
-    eligible = themes.filter((F.col("theme") != OTHER_THEME) & (F.col("count") >= ELIGIBLE_MIN_COUNT))
-    w = Window.partitionBy(*KEYS).orderBy("position")
-    eligible = eligible.withColumn("_e", F.row_number().over(w))
-    named = themes.filter(F.col("theme") != OTHER_THEME).withColumn("_n", F.row_number().over(w))
-    other = themes.filter(F.col("theme") == OTHER_THEME).select(*KEYS, F.col("pct").alias("other_pct"))
-    any_low = themes.groupBy(*KEYS).agg(F.bool_or(F.col("confidence") == "Low").alias("any_low"))
-    obs = observed
-    facts = (lines
-             .join(ordered_list(themes, "position", "theme", 5, "top_themes5"), KEYS, "left")
-             .join(ordered_list(eligible, "_e", "theme", 8, "eligible8"), KEYS, "left")
-             .join(eligible.groupBy(*KEYS).agg(F.collect_set("theme").alias("eligible_all")), KEYS, "left")
-             .join(ordered_list(named, "_n", "theme", 5, "named5"), KEYS, "left")
-             .join(other, KEYS, "left").join(any_low, KEYS, "left")
-             .join(ordered_list(backlog, "position", "theme", 1, "backlog1"), KEYS, "left")
-             .join(backlog.filter(F.col("position") == 1).select(
-                 *KEYS, F.col("deflectable_high").alias("top_high"), F.col("confidence").alias("top_conf")),
-                 KEYS, "left")
-             .join(ordered_list(agentic, "position", "theme", 1, "agentic1"), KEYS, "left")
-             .join(ordered_list(quick, "position", "theme", 3, "quick3"), KEYS, "left")
-             .join(quality.select(*KEYS, "score", "grade", "reasons"), KEYS, "left")
-             .join(availability.select(*KEYS, "available"), KEYS, "left")
-             .join(duplicates.select(*KEYS, "duplicate_rows"), KEYS, "left")
-             .join(ordered_list(obs.filter(F.col("kind") == "priority"), "position", "value", 4, "priorities4"),
-                   KEYS, "left")
-             .join(ordered_list(obs.filter(F.col("kind") == "assignment_group"), "position", "value", 6, "groups6"),
-                   KEYS, "left")
-             .join(ordered_list(obs.filter(F.col("kind") == "type"), "position", "value", 5, "types5"), KEYS, "left")
-             .join(extremes.filter((F.col("list") == "slowest") & (F.col("position") == 1))
-                   .select(*KEYS, F.col("theme").alias("slowest_theme"), F.col("median_hours").alias("slowest_median")),
-                   KEYS, "left")
-             .join(vital.filter(F.col("dimension") == "theme").select(*KEYS, "vital_count"), KEYS, "left")
-             .join(pareto_rows.filter((F.col("dimension") == "theme") & (F.col("rank") == 1))
-                   .select(*KEYS, F.col("value").alias("pareto_top")), KEYS, "left")
-             .join(date_rng, KEYS, "left")
-             .join(mttr.select(*KEYS, "median_hours", "p90_hours"), KEYS, "left")
-             .join(roi.select(*KEYS, "low_pct", "high_pct"), KEYS, "left")
-             .join(missing_core, KEYS, "left"))
-    return facts
+def export_facts(lines: DataFrame, themes: DataFrame | None = None, backlog: DataFrame | None = None, agentic: DataFrame | None = None,
+                 quick: DataFrame | None = None, quality: DataFrame | None = None, availability: DataFrame | None = None,
+                 duplicates: DataFrame | None = None, observed: DataFrame | None = None, extremes: DataFrame | None = None,
+                 vital: DataFrame | None = None, pareto_rows: DataFrame | None = None, date_rng: DataFrame | None = None,
+                 mttr: DataFrame | None = None, roi: DataFrame | None = None, missing_core: DataFrame | None = None) -> DataFrame:
+    """One row per export with the small facts that the rule tables need, of those results that are given."""
+    parts = []
+    if themes is not None:
+        w = Window.partitionBy(*KEYS).orderBy("position")
+        eligible = themes.filter((F.col("theme") != OTHER_THEME) & (F.col("count") >= ELIGIBLE_MIN_COUNT)).withColumn("_e", F.row_number().over(w))
+        named = themes.filter(F.col("theme") != OTHER_THEME).withColumn("_n", F.row_number().over(w))
+        parts += [ordered_list(themes, "position", "theme", 5, "top_themes5"), ordered_list(eligible, "_e", "theme", 8, "eligible8"),
+                  eligible.groupBy(*KEYS).agg(F.collect_set("theme").alias("eligible_all")), ordered_list(named, "_n", "theme", 5, "named5"),
+                  themes.filter(F.col("theme") == OTHER_THEME).select(*KEYS, F.col("pct").alias("other_pct")),
+                  themes.groupBy(*KEYS).agg(F.bool_or(F.col("confidence") == "Low").alias("any_low"))]
+    if backlog is not None:
+        parts += [ordered_list(backlog, "position", "theme", 1, "backlog1"), backlog.filter(F.col("position") == 1).select(
+            *KEYS, F.col("deflectable_high").alias("top_high"), F.col("confidence").alias("top_conf"))]
+    if agentic is not None:
+        parts.append(ordered_list(agentic, "position", "theme", 1, "agentic1"))
+    if quick is not None:
+        parts.append(ordered_list(quick, "position", "theme", 3, "quick3"))
+    if quality is not None:
+        parts.append(quality.select(*KEYS, "score", "grade", "reasons"))
+    if availability is not None:
+        parts.append(availability.select(*KEYS, "available"))
+    if duplicates is not None:
+        parts.append(duplicates.select(*KEYS, "duplicate_rows"))
+    if observed is not None:
+        parts += [ordered_list(observed.filter(F.col("kind") == kind), "position", "value", limit, name)
+                  for kind, limit, name in (("priority", 4, "priorities4"), ("assignment_group", 6, "groups6"), ("type", 5, "types5"))]
+    if extremes is not None:
+        parts.append(extremes.filter((F.col("list") == "slowest") & (F.col("position") == 1))
+                     .select(*KEYS, F.col("theme").alias("slowest_theme"), F.col("median_hours").alias("slowest_median")))
+    if vital is not None:
+        parts.append(vital.filter(F.col("dimension") == "theme").select(*KEYS, "vital_count"))
+    if pareto_rows is not None:
+        parts.append(pareto_rows.filter((F.col("dimension") == "theme") & (F.col("rank") == 1)).select(*KEYS, F.col("value").alias("pareto_top")))
+    if date_rng is not None:
+        parts.append(date_rng)
+    if mttr is not None:
+        parts.append(mttr.select(*KEYS, "median_hours", "p90_hours"))
+    if roi is not None:
+        parts.append(roi.select(*KEYS, "low_pct", "high_pct"))
+    if missing_core is not None:
+        parts.append(missing_core)
+    return reduce(lambda facts, part: facts.join(part, KEYS, "left"), parts, lines)
 
 
 def executive_summary(facts: DataFrame) -> DataFrame:

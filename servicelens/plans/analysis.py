@@ -125,7 +125,7 @@ def feedback_quality(spark: SparkSession, root: str) -> DataFrame:
 
 # Opportunities -------------------------------------------------------------------------
 def opportunity_backlog(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root, THEME_COLUMNS).backlog.select(*K, *opp.BACKLOG_COLUMNS)
+    return _ws(spark, root, ["short_description"]).backlog.select(*K, *opp.BACKLOG_COLUMNS)
 
 
 def opportunity_confidence(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +149,7 @@ def recommend_pilot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quick_wins(spark: SparkSession, root: str) -> DataFrame:
-    return FD.quick_wins(_ws(spark, root, THEME_COLUMNS).backlog)
+    return FD.quick_wins(_ws(spark, root, ["short_description"]).backlog)
 
 
 def roadmap(spark: SparkSession, root: str) -> DataFrame:
@@ -157,23 +157,34 @@ def roadmap(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Findings and rollout ----------------------------------------------------------------
-def export_facts(ws: Workspace) -> DataFrame:
-    """Every small per-export fact the rule tables read, one row per export."""
-    c = ws.classified
-    backlog = ws.backlog
-    missing = ws.mapped.select("export_id", "source_table").distinct() \
-        .select("export_id", ws.missing_core_expr().alias("missing_core"))
-    return FD.export_facts(
-        lines=ws.lines, themes=ws.theme_stats, backlog=backlog,
-        agentic=opp.agentic_backlog(ws.enriched_themes, K), quick=FD.quick_wins(backlog),
-        quality=ws.quality, availability=Q.mttr_availability(c), duplicates=Q.duplicate_count(ws.mapped),
-        observed=ws.observed, extremes=S.mttr_extremes(ws.mttr_by_dimension, K),
-        vital=S.pareto_vital_few(ws.pareto, K), pareto_rows=ws.pareto, date_rng=Q.date_range(c),
-        mttr=S.mttr_overall(c, K), roi=ws.roi, missing_core=missing)
+# What each rule table rests on: results of ``export_facts``, and columns of the classified lines that these read.
+OBSERVED_COLUMNS = ["assignment_group", "priority", "type", "status"]
+TIME_COLUMNS = ["mttr_hours", "mttr_source"]
+SUMMARY_FACTS = ["themes", "quality", "date_rng", "mttr", "roi"]
+ACTION_FACTS = ["themes", "backlog", "agentic", "quick", "missing_core"]
+CASE_FACTS = ["themes", "duplicates", "observed", "extremes", "missing_core"]
+CASE_COLUMNS = ["mttr_hours", "short_description", *OBSERVED_COLUMNS]
+GATE_FACTS = ["themes", "availability", "duplicates", "observed"]
+
+
+def export_facts(ws: Workspace, names: list[str] | None = None) -> DataFrame:
+    """The small per-export facts the rule tables read, one row per export: all, or those of the named results."""
+    def missing_core() -> DataFrame:
+        return ws.mapped.select("export_id", "source_table").distinct().select("export_id", ws.missing_core_expr().alias("missing_core"))
+
+    results = {
+        "themes": lambda: ws.theme_stats, "backlog": lambda: ws.backlog, "agentic": lambda: opp.agentic_backlog(ws.enriched_themes, K),
+        "quick": lambda: FD.quick_wins(ws.backlog), "quality": lambda: ws.quality, "availability": lambda: Q.mttr_availability(ws.classified),
+        "duplicates": lambda: Q.duplicate_count(ws.mapped), "observed": lambda: ws.observed,
+        "extremes": lambda: S.mttr_extremes(ws.mttr_by_dimension if names is None else S.mttr_by_dimension(ws.classified, K, dims=["theme"]), K),
+        "vital": lambda: S.pareto_vital_few(ws.pareto, K), "pareto_rows": lambda: ws.pareto, "date_rng": lambda: Q.date_range(ws.classified),
+        "mttr": lambda: S.mttr_overall(ws.classified, K), "roi": lambda: ws.roi, "missing_core": missing_core,
+    }
+    return FD.export_facts(ws.lines, **{name: results[name]() for name in (results if names is None else names)})
 
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
-    return FD.executive_summary(export_facts(_ws(spark, root)))
+    return FD.executive_summary(export_facts(_ws(spark, root, ["short_description", "created", *TIME_COLUMNS]), SUMMARY_FACTS))
 
 
 def top_findings(spark: SparkSession, root: str) -> DataFrame:
@@ -181,27 +192,26 @@ def top_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def follow_up_actions(spark: SparkSession, root: str) -> DataFrame:
-    ws = _ws(spark, root)
-    facts = export_facts(ws)
+    facts = export_facts(_ws(spark, root, ["short_description"]), ACTION_FACTS)
     missing = F.col("missing_core")
     stamps = F.array_contains(missing, "created") | F.array_contains(missing, "resolved")
     return FD.follow_up_actions(facts, F.coalesce(stamps, F.lit(False)))
 
 
 def uat_cases(spark: SparkSession, root: str) -> DataFrame:
-    return FD.uat_cases(export_facts(_ws(spark, root)))
+    return FD.uat_cases(export_facts(_ws(spark, root, CASE_COLUMNS), CASE_FACTS))
 
 
 def role_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return FD.role_matrix(export_facts(_ws(spark, root)))
+    return FD.role_matrix(export_facts(_ws(spark, root, OBSERVED_COLUMNS), ["observed"]))
 
 
 def readiness_gates(spark: SparkSession, root: str) -> DataFrame:
-    return FD.readiness_gates(export_facts(_ws(spark, root)))
+    return FD.readiness_gates(export_facts(_ws(spark, root, ["short_description", *TIME_COLUMNS, *OBSERVED_COLUMNS]), GATE_FACTS))
 
 
 def phase_scope(spark: SparkSession, root: str) -> DataFrame:
-    return FD.phase_scope(export_facts(_ws(spark, root)))
+    return FD.phase_scope(export_facts(_ws(spark, root, ["short_description", *OBSERVED_COLUMNS]), ["themes", "observed"]))
 
 
 def evidence_packet(spark: SparkSession, root: str) -> DataFrame:

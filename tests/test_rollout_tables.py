@@ -71,6 +71,29 @@ def test_findings(facts):
         (1, "vital_few", "High", OTHER, 1.0), (2, "other_share", "Medium", OTHER, 100.0), (3, "data_gap", "High", "missing_resolved", None)]
 
 
+def test_plans_need_only_some_facts(spark, root, facts):
+    """Phase scopes and roles are the same from the facts they read alone, for which no times are parsed."""
+    ws = Workspace(spark, root, columns=["short_description", *analysis.OBSERVED_COLUMNS])
+    some = analysis.export_facts(ws, ["themes", "observed"]).cache()
+    for plan, order in ((FD.phase_scope, "export_id"), (FD.role_matrix, "position")):
+        for export in (1, 2):
+            assert of(plan(some), export, order) == of(plan(facts), export, order)
+    assert "profile" not in vars(ws)
+
+
+def test_acceptance_cases_need_only_some_facts(spark, root, facts):
+    for export in (1, 2):
+        assert of(analysis.uat_cases(spark, root), export, "case_id") == of(FD.uat_cases(facts), export, "case_id")
+
+
+def test_ticket_ids_need_no_times(spark, root):
+    fields = ["line_no", "ticket_id", "id_synthetic", "category"]
+    some, full = Workspace(spark, root, columns=fields), Workspace(spark, root)
+    rows = [ws.classified.select("export_id", "theme", *fields).orderBy("export_id", "line_no").collect() for ws in (some, full)]
+    assert rows[0] == rows[1] and len(rows[0]) == 63
+    assert "profile" not in vars(some)
+
+
 def test_follow_up_actions(spark, root):
     got = analysis.follow_up_actions(spark, root).cache()
     always = ["q_automated", "q_api", "q_knowledge", "q_approval"]
