@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions.numbers import round_half_even
 from servicelens.operators import findings
-from servicelens.plans.analysis import export_facts
+from servicelens.plans.analysis import CASE_COLUMNS, CASE_FACTS, export_facts
 from servicelens.plans.workspace import BY_EXPORT, Workspace
 
 
@@ -53,8 +53,8 @@ def export_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def uat_plan_totals(spark: SparkSession, root: str) -> DataFrame:
     """Cases per gate of each export's acceptance plan, and what the plan rests on."""
-    ws = Workspace(spark, root)
-    facts = export_facts(ws)
+    ws = Workspace(spark, root, columns=CASE_COLUMNS)
+    facts = export_facts(ws, CASE_FACTS)
     gate = lambda name: F.count_if(F.col("gate") == name)
     cases = findings.uat_cases(facts).groupBy(*BY_EXPORT).agg(
         F.count(F.lit(1)).alias("total_cases"), gate("Must").alias("must_count"), gate("Should").alias("should_count"), gate("Could").alias("could_count"))
