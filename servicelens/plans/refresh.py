@@ -49,7 +49,7 @@ def load_new_lines(spark: SparkSession, root: str, state: str, max_exports: int
     new = materialize(new if max_exports is None else new.limit(max_exports))
     if not new.limit(1).count():
         return False
-    lines = Workspace(spark, root, exports=new).classified
+    lines = Workspace(spark, root, exports=new, columns=[*C.SNAPSHOT_COLUMNS, "mttr_hours", "short_description"]).classified
     described = F.when(F.col("short_description").isNotNull(), F.lit("")).alias("short_description")
     rows = C.snapshot_rows(lines.select("export_id", "line_no", "ticket_id", "id_synthetic", "theme", "theme_score", "mttr_hours", described), exports)
     replace_partitions(rows.drop("id_synthetic"), f"{state}/lines", ["desk_id", "export_id"])
