@@ -22,6 +22,7 @@ CANONICAL_COLUMNS = [
     "theme", "theme_score",
 ]
 PARTITION_COLUMNS = ["desk_id", "export_id"]
+LINE_COLUMNS = [c for c in CANONICAL_COLUMNS if c not in ("desk_id", "export_id", "theme", "theme_score")]
 LOG_COLUMNS = ["export_id", "source_table", "rows_loaded"]
 
 
@@ -48,7 +49,7 @@ def read_canonical(spark: SparkSession, path: str) -> DataFrame:
 
 def load_canonical(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Map, normalize and classify every line of both layouts into ``path``."""
-    write_canonical(canonical_lines(Workspace(spark, root)), path)
+    write_canonical(canonical_lines(Workspace(spark, root, columns=LINE_COLUMNS)), path)
     return read_canonical(spark, path)
 
 
@@ -76,7 +77,7 @@ def load_next_exports(spark: SparkSession, root: str, table_path: str, log_path:
     if not batch:
         return 0
     chosen = spark.createDataFrame([(e,) for e in batch], "export_id bigint")
-    write_canonical(canonical_lines(Workspace(spark, root, exports=chosen)), table_path)
+    write_canonical(canonical_lines(Workspace(spark, root, exports=chosen, columns=LINE_COLUMNS)), table_path)
     written = read_canonical(spark, table_path).join(chosen, "export_id", "left_semi")
     counts = written.groupBy("export_id", "source_table").agg(F.count(F.lit(1)).alias("rows_loaded"))
     layout_table = F.create_map(*[F.lit(x) for kv in LAYOUT_TABLES.items() for x in kv])
