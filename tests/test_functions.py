@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions.numbers import parse_nonnegative_whole, parse_plain_decimal, round_half_even
 from servicelens.functions.text import clean_feedback_text, clean_text, null_tokens, safe_cell
-from servicelens.functions.timestamps import parse_timestamp
+from servicelens.functions.timestamps import matching_formats, parse_timestamp
 from servicelens.functions.vocab import normalize_priority, normalize_status, parse_flag
 
 
@@ -71,3 +71,12 @@ def test_timestamp_formats(spark):
     for (v, f, _), row in zip(cases, df.collect()):
         got.append(spark.createDataFrame([(v,)], "x string").select(parse_timestamp(F.col("x"), f)).first()[0])
     assert got == [e for _, _, e in cases]
+
+
+def test_timestamps_of_a_batch_take_each_row_s_own_format(spark):
+    cells = [("02/03/2024 10:00", 4, [3, 4]), ("02/13/2024 10:00", 3, [3]), ("2024-01-02T10:00:00.5-01:30", 2, [2]), ("2024-01-02 10:00:00", None, [1]),
+             ("2024-01-02 10:00:00\x00", 1, []), ("٢٠/01/2024 10:00", 4, []), (None, 1, [])]
+    df = spark.createDataFrame([(i, cell, fmt) for i, (cell, fmt, _) in enumerate(cells)], "i int, x string, f int").coalesce(1)
+    rows = df.select("i", parse_timestamp(F.col("x"), F.col("f")).alias("time"), matching_formats(F.col("x")).alias("formats")).orderBy("i").collect()
+    assert [r.time for r in rows] == [datetime(2024, 3, 2, 10), datetime(2024, 2, 13, 10), datetime(2024, 1, 2, 11, 30, 0, 500000), None, None, None, None]
+    assert [r.formats for r in rows] == [sum(1 << k for k in found) for *_, found in cells]
